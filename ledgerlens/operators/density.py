@@ -161,53 +161,131 @@ def components(edges: DataFrame, group: str = "e", max_rounds: int = 100) -> Dat
     return labels
 
 
-def core_links(locs_k: DataFrame, cols: list[str], radii: list[float]) -> DataFrame:
-    """Star edges (e, a, b) of the local core components, for each radius index e.
+def _sub_side(eps):
+    """Side of a sub-cell at radius eps: its diagonal is just under eps, so any two points of
+    one sub-cell are neighbours. (A column expression or a float.)"""
+    return eps * (1.0 - 1e-9) / math.sqrt(3.0)
 
-    A core at radius eps has kdist <= eps. Within each cell task, cores of the
-    cell are joined to cores of the 27 cells around it when within eps; each
-    local component is returned as edges from its smallest location to every
-    member, so a task returns at most as many edges as it has locations.
+
+def core_reps(locs_k: DataFrame, cols: list[str], radii: list[float]) -> DataFrame:
+    """Rows (e, eps, loc, cols..., s0.., rep) for every core location at every radius index e.
+
+    ``s0..`` are the sub-cell coordinates at that radius and ``rep`` the
+    smallest core location of the sub-cell. All cores of one sub-cell are
+    within eps of each other, so the sub-cell is one node of the core graph.
     Requires column ``kdist`` on ``locs_k``.
     """
-    parts = []
-    for e, eps in enumerate(radii):
-        cores = locs_k.where(F.col("kdist") <= F.lit(eps))
-
-        parts.append(materialize(_groups(cores, cores, cols, eps).applyInPandas(_cell_task(_star_task(cols, eps, e)), "e int, a long, b long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    eps = F.array(*[F.lit(float(r)) for r in radii])
+    cores = locs_k.where(F.col("kdist").isNotNull()).select("loc", *cols, "kdist", F.posexplode(eps).alias("e", "eps"))
+    cores = cores.where(F.col("kdist") <= F.col("eps")).drop("kdist")
+    side = _sub_side(F.col("eps"))
+    subs = [F.floor(F.col(c) / side).cast("long").alias(f"s{i}") for i, c in enumerate(cols)]
+    cores = cores.select("e", "eps", "loc", *cols, *subs)
+    keys = ["e"] + [f"s{i}" for i in range(len(cols))]
+    reps = cores.groupBy(*keys).agg(F.min("loc").alias("rep"))
+    return materialize(cores.join(reps, keys))
+
+
+def core_links(reps: DataFrame, cols: list[str]) -> DataFrame:
+    """Star edges (e, a, b) between sub-cell representatives whose cores link within eps.
+
+    Cells of two sub-cells per side hold whole sub-cells and are at least eps
+    wide, so every neighbour of a cell's cores lies in the 27 cells around it.
+    Each core is copied to the neighbouring cells whose box it is within eps
+    of; one task per (radius, cell) links the cell's sub-cells to sub-cells
+    within two steps, skipping pairs already joined, and returns each local
+    component as a star from its smallest representative.
+    """
+    d = len(cols)
+    side = _sub_side(F.col("eps")) * 2.0
+    cell = [F.floor(F.col(f"s{i}") / F.lit(2)).cast("long") for i in range(d)]
+    shifts = F.array(*[F.array(*[F.lit(v) for v in o]) for o in OFFSETS])
+    moved = reps.select("*", *[c.alias(f"c{i}") for i, c in enumerate(cell)], F.explode(shifts).alias("_o"))
+    moved = moved.select(
+        "e", "eps", "loc", *cols, *[f"s{i}" for i in range(d)], "rep",
+        *[(F.col(f"c{i}") + F.col("_o")[i]).alias(f"t{i}") for i in range(d)],
+    )
+    gap2 = sum(
+        F.pow(F.greatest(F.lit(0.0), F.col(f"t{i}") * side - F.col(c), F.col(c) - (F.col(f"t{i}") + 1) * side), 2)
+        for i, c in enumerate(cols)
+    )
+    moved = moved.where(gap2 <= F.col("eps") * F.col("eps"))
+    keys = ["e"] + [f"t{i}" for i in range(d)]
+    return moved.groupBy(*keys).applyInPandas(_link_task(cols), "e int, a long, b long")
 
 
-def _star_task(cols, eps, e):
-    """Local core components of one cell task, as star edges."""
+def _linked(pa: np.ndarray, pb: np.ndarray, lo_a, hi_a, lo_b, hi_b, eps: float, block: int = 512) -> bool:
+    """Whether some point of ``pa`` lies within eps of some point of ``pb``.
 
-    def stars(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
+    Only points within eps of the other box can match; candidates are tried
+    nearest-first, so linked dense sub-cells are settled in the first block.
+    """
+    ga = np.maximum(0.0, np.maximum(lo_b - pa, pa - hi_b))
+    pa = pa[(ga * ga).sum(1) <= eps * eps]
+    gb = np.maximum(0.0, np.maximum(lo_a - pb, pb - hi_a))
+    pb = pb[(gb * gb).sum(1) <= eps * eps]
+    if len(pa) == 0 or len(pb) == 0:
+        return False
+    ca, cb = (lo_a + hi_a) / 2.0, (lo_b + hi_b) / 2.0
+    pa = pa[np.argsort(((pa - cb) ** 2).sum(1), kind="stable")]
+    pb = pb[np.argsort(((pb - ca) ** 2).sum(1), kind="stable")]
+    e2 = eps * eps
+    for i in range(0, len(pa), block):
+        qa = pa[i : i + block]
+        for j in range(0, len(pb), 4 * block):
+            diff = qa[:, None, :] - pb[None, j : j + 4 * block, :]
+            if ((diff * diff).sum(-1) <= e2).any():
+                return True
+    return False
+
+
+def _link_task(cols):
+    def task(pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"e": pd.Series([], dtype="int32"), "a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64")})
-        if qdf.empty or rdf.empty:
+        if pdf.empty:
             return empty
-        rl = rdf["loc"].to_numpy()
-        ql = qdf["loc"].to_numpy()
-        d = _dist(qdf[cols].to_numpy(float), rdf[cols].to_numpy(float))
-        qi, ri = np.nonzero(d <= eps)
-        nodes, inv = np.unique(np.concatenate([ql, rl]), return_inverse=True)
-        qn, rn = inv[: len(ql)], inv[len(ql):]
-        lab = np.arange(len(nodes))
-        u, v = qn[qi], rn[ri]
-        while True:
-            new = lab.copy()
-            np.minimum.at(new, u, lab[v])
-            np.minimum.at(new, v, lab[u])
-            new = new[new]
-            if np.array_equal(new, lab):
-                break
-            lab = new
-        touched = np.unique(np.concatenate([qn, rn[np.unique(ri)]])) if len(ri) else qn
-        return pd.DataFrame({"e": e, "a": nodes[lab[touched]], "b": nodes[touched]}).astype({"e": "int32"})
-
-    return stars
+        d = len(cols)
+        e = int(pdf["e"].iloc[0])
+        eps = float(pdf["eps"].iloc[0])
+        side = _sub_side(eps)
+        home_cell = np.array([int(pdf[f"t{i}"].iloc[0]) for i in range(d)])
+        sub = pdf[[f"s{i}" for i in range(d)]].to_numpy(np.int64)
+        pts = pdf[cols].to_numpy(float)
+        rep = pdf["rep"].to_numpy(np.int64)
+        keys, inv = np.unique(sub, axis=0, return_inverse=True)
+        inv = inv.reshape(-1)
+        order = np.argsort(inv, kind="stable")
+        bounds = np.searchsorted(inv[order], np.arange(len(keys) + 1))
+        members = [order[bounds[i] : bounds[i + 1]] for i in range(len(keys))]
+        krep = np.array([rep[m[0]] for m in members], dtype=np.int64)
+        parent = list(range(len(keys)))
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        home = np.nonzero((np.floor_divide(keys, 2) == home_cell).all(1))[0]
+        touched = set(int(h) for h in home)
+        for a in home:
+            near = np.nonzero(np.abs(keys - keys[a]).max(1) <= 2)[0]
+            lo_a, hi_a = keys[a] * side, (keys[a] + 1) * side
+            for b in near:
+                if b == a or find(a) == find(b):
+                    continue
+                lo_b, hi_b = keys[b] * side, (keys[b] + 1) * side
+                if _linked(pts[members[a]], pts[members[b]], lo_a, hi_a, lo_b, hi_b, eps):
+                    parent[find(b)] = find(a)
+                    touched.add(int(b))
+        nodes = np.array(sorted(touched), dtype=np.int64)
+        roots = np.array([find(int(x)) for x in nodes], dtype=np.int64)
+        best = {}
+        for x, r in zip(nodes, roots):
+            best[r] = min(best.get(r, krep[x]), krep[x])
+        return pd.DataFrame({"e": e, "a": [best[r] for r in roots], "b": krep[nodes]}).astype({"e": "int32"})
+
+    return task
 
 
 def border_links(locs_k: DataFrame, cols: list[str], eps: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import presets as P
@@ -31,7 +31,7 @@ class Density:
         reach = DE.reach_radius(self.locs_k, Z, cap, DE.start_cell(self.n, self.min_samples))
         weighted = reach.join(self.locs_k.select("loc", "w"), "loc")
         noise = weighted.agg(*[F.sum(F.when(F.col("r") > F.lit(e), F.col("w")).otherwise(0.0)).alias(f"n{i}") for i, e in enumerate(radii)]).first()
-        labels = DE.components(DE.core_links(self.locs_k, Z, list(radii)))
+        labels = self.core_components(list(radii))
         clusters = {r["e"]: r["c"] for r in labels.groupBy("e").agg(F.countDistinct("l").alias("c")).collect()}
         rows = []
         for i, e in enumerate(radii):
@@ -45,7 +45,10 @@ class Density:
 
     def labels(self, eps: float) -> DataFrame:
         """Per record: cluster (-1 for noise, others numbered by size), is_core, is_noise."""
-        comp = DE.components(DE.core_links(self.locs_k, Z, [eps])).select("v", "l")
+        reps = DE.core_reps(self.locs_k, Z, [eps])
+        comp = reps.select("loc", "rep").join(self.core_components([eps], reps).select(F.col("v").alias("rep"), "l"), "rep").select(
+            F.col("loc").alias("v"), "l"
+        )
         border = DE.border_links(self.locs_k, Z, eps).join(comp.select(F.col("v").alias("core"), F.col("l").alias("bl")), "core")
         per_loc = (
             self.locs_k.select("loc", "w", "kdist")
@@ -53,16 +56,19 @@ class Density:
             .join(border.select("loc", "bl"), "loc", "left")
             .select("loc", "w", F.coalesce(F.col("kdist") <= F.lit(eps), F.lit(False)).alias("is_core"), F.coalesce("l", "bl").alias("comp"))
         )
-        rows = per_loc.where(F.col("comp").isNotNull()).groupBy("comp").agg(F.sum("w").alias("size"), F.min("loc").alias("first")).orderBy(
-            F.col("size").desc(), F.col("first").asc()
-        ).collect()
-        number = F.create_map(*[x for i, r in enumerate(rows) for x in (F.lit(r["comp"]), F.lit(i))]) if rows else None
-        cluster = F.coalesce(F.element_at(number, F.col("comp")), F.lit(-1)) if number is not None else F.lit(-1)
-        per_loc = per_loc.withColumn("cluster", cluster.cast("int"))
+        per_loc = materialize(per_loc)
+        sizes = per_loc.where(F.col("comp").isNotNull()).groupBy("comp").agg(F.sum("w").alias("size"), F.min("loc").alias("first"))
+        numbered = sizes.select("comp", (F.row_number().over(Window.orderBy(F.col("size").desc(), F.col("first").asc())) - 1).alias("cluster"))
+        per_loc = per_loc.join(numbered, "comp", "left").withColumn("cluster", F.coalesce(F.col("cluster"), F.lit(-1)).cast("int"))
         return self.mapping.join(per_loc.select("loc", "cluster", "is_core"), "loc").select(
             KEY, "cluster", "is_core", (F.col("cluster") == -1).alias("is_noise")
         )
 
+    def core_components(self, radii: list[float], reps: DataFrame | None = None) -> DataFrame:
+        """(e, v, l): each core sub-cell representative v and its cluster label l, per radius index e."""
+        reps = reps if reps is not None else DE.core_reps(self.locs_k, Z, radii)
+        return DE.components(materialize(DE.core_links(reps, Z)))
+
 
 def k_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Density(spark, data_dir)
