@@ -43,3 +43,22 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
         .drop("_pid", "_local", "_off")
     )
+
+
+def with_running_count(df: DataFrame, order: list[Column], flag: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: how many rows before this one (in ``order``) have ``flag`` = 1.
+
+    Rows are range-partitioned on the order and counted within each partition;
+    a small table of per-partition totals turns local counts into global ones.
+    No window spans more than one range partition. ``order`` must be total.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = materialize(ordered.withColumn("_local", F.coalesce(F.sum(F.col(flag)).over(local), F.lit(0))))
+    totals = ordered.groupBy("_pid").agg(F.sum(F.col(flag)).alias("_t"))
+    offsets = totals.select(
+        "_pid", F.coalesce(F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    )
+    return ordered.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
