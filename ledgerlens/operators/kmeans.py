@@ -102,7 +102,7 @@ def _lloyd_pass(points: DataFrame, cols: list[str], specs: list[Spec], centres:
                 cnt, cost, sums = acc[m]
                 cnt += np.bincount(lab, minlength=s.k)
                 cost += np.bincount(lab, weights=dist, minlength=s.k)
-                for j in range(d):
+                for j in f:
                     sums[:, j] += np.bincount(lab, weights=x[:, j], minlength=s.k)
         rows = []
         for m, (cnt, cost, sums) in acc.items():
@@ -119,8 +119,12 @@ def _lloyd_pass(points: DataFrame, cols: list[str], specs: list[Spec], centres:
     return agg
 
 
-def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], seed: int = 42, max_iter: int = 300, tol: float = 1e-12):
-    """Train every model; returns per model (centres over all ``cols``, cost, iterations)."""
+def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], seed: int = 42, max_iter: int = 300, tol: float = 1e-12,
+             chunk: int = _CHUNK):
+    """Train every model; returns per model (centres over all ``cols``, cost, iterations).
+
+    ``chunk`` models share one scan of the points per iteration.
+    """
     kept = points.select(key, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen: list[list] = [[] for _ in specs]
@@ -135,8 +139,8 @@ def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], se
             if not active:
                 break
             current = list(active)
-            for start in range(0, len(current), _CHUNK):
-                part = current[start:start + _CHUNK]
+            for start in range(0, len(current), chunk):
+                part = current[start:start + chunk]
                 rows = _lloyd_pass(kept, cols, specs, centres, part)
                 by_model: dict[int, list] = {}
                 for r in rows:
@@ -180,11 +184,12 @@ def assign(points: DataFrame, cols: list[str], labelled: dict[str, tuple], keep:
     def run(batches):
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
+            labels = {}
             for name in names:
                 f, c = labelled[name]
                 lab, _ = _assign(x[:, list(f)], c[:, list(f)])
-                pdf[name] = lab.astype(np.int32)
-            yield pdf[keep + names]
+                labels[name] = lab.astype(np.int32)
+            yield pd.concat([pdf[keep].reset_index(drop=True), pd.DataFrame(labels)], axis=1)
 
     schema_fields = ", ".join(f"{n} int" for n in names)
     base = points.select(*dict.fromkeys(keep + cols))

@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 2000
 
 
-def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[str, tuple]) -> dict[str, tuple]:
+def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[str, tuple], sample: int | None = None,
+                seed: int = 42) -> dict[str, tuple]:
     """Mean silhouette per labelling.
 
     ``labellings`` maps a label column of ``points`` to the indices of the
     columns of ``cols`` its distances use. Label -1 (noise) is left out.
-    Returns {label column: (silhouette or None, points kept, clusters)}.
+    With ``sample``, about that many points, chosen by a seeded hash of the
+    key, are scored against all rows (an estimate of the mean); otherwise
+    every point is scored. Returns {label column: (silhouette or None,
+    points kept, clusters)}.
     """
     names = list(labellings)
     df = points.select(key, *cols, *names)
@@ -39,7 +43,11 @@ def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[s
         sizes[name] = {int(r[name]): int(r["n"]) for r in rows}
     tagged = df.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int"))
     all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = tagged.select("*", F.explode(all_blocks).alias("_r")).withColumnRenamed("_b", "_q")
+    scored = tagged
+    if sample is not None and n > sample:
+        cut = int(sample / n * 1_000_000_000)
+        scored = tagged.where(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000_000)) < F.lit(cut))
+    queries = scored.select("*", F.explode(all_blocks).alias("_r")).withColumnRenamed("_b", "_q")
     refs = tagged.select("*", F.explode(all_blocks).alias("_q")).withColumnRenamed("_b", "_r")
     label_ids = {name: sorted(sizes[name]) for name in names}
 
@@ -102,7 +110,7 @@ def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[s
     out = {}
     for i, nm in enumerate(names):
         clusters = len(sizes[nm])
-        pts = sum(sizes[nm].values())
+        pts = by_model.get(i, (None, 0))[1] if sample is not None else sum(sizes[nm].values())
         sil = by_model.get(i, (None, 0))[0] if clusters >= 2 else None
         out[nm] = (sil, pts, clusters)
     return out
