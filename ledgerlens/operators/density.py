@@ -161,6 +161,11 @@ def components(edges: DataFrame, group: str = "e", max_rounds: int = 100) -> Dat
     return labels
 
 
+# Sub-cells per cell side in the link pass: wider cells mean fewer, larger tasks and fewer
+# copies of each core (only cores within eps of a neighbour's box are copied to it).
+CELL_SUBS = 4
+
+
 def _sub_side(eps):
     """Side of a sub-cell at radius eps: its diagonal is just under eps, so any two points of
     one sub-cell are neighbours. (A column expression or a float.)"""
@@ -189,16 +194,17 @@ def core_reps(locs_k: DataFrame, cols: list[str], radii: list[float]) -> DataFra
 def core_links(reps: DataFrame, cols: list[str]) -> DataFrame:
     """Star edges (e, a, b) between sub-cell representatives whose cores link within eps.
 
-    Cells of two sub-cells per side hold whole sub-cells and are at least eps
-    wide, so every neighbour of a cell's cores lies in the 27 cells around it.
+    Cells of ``CELL_SUBS`` sub-cells per side hold whole sub-cells and are at
+    least eps wide, so every neighbour of a cell's cores lies in the 27 cells
+    around it.
     Each core is copied to the neighbouring cells whose box it is within eps
     of; one task per (radius, cell) links the cell's sub-cells to sub-cells
     within two steps, skipping pairs already joined, and returns each local
     component as a star from its smallest representative.
     """
     d = len(cols)
-    side = _sub_side(F.col("eps")) * 2.0
-    cell = [F.floor(F.col(f"s{i}") / F.lit(2)).cast("long") for i in range(d)]
+    side = _sub_side(F.col("eps")) * CELL_SUBS
+    cell = [F.floor(F.col(f"s{i}") / F.lit(CELL_SUBS)).cast("long") for i in range(d)]
     shifts = F.array(*[F.array(*[F.lit(v) for v in o]) for o in OFFSETS])
     moved = reps.select("*", *[c.alias(f"c{i}") for i, c in enumerate(cell)], F.explode(shifts).alias("_o"))
     moved = moved.select(
@@ -266,7 +272,7 @@ def _link_task(cols):
                 x = parent[x]
             return x
 
-        home = np.nonzero((np.floor_divide(keys, 2) == home_cell).all(1))[0]
+        home = np.nonzero((np.floor_divide(keys, CELL_SUBS) == home_cell).all(1))[0]
         touched = set(int(h) for h in home)
         for a in home:
             near = np.nonzero(np.abs(keys - keys[a]).max(1) <= 2)[0]
