@@ -115,21 +115,39 @@ def k_distance(locs: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
     return out
 
 
+def _query_chunks(n_queries: int, n_refs: int, budget: int = 4_000_000):
+    """Slices of the query rows so that each block distance matrix stays under ``budget`` entries."""
+    step = max(1, budget // max(n_refs, 1))
+    return [slice(i, min(i + step, n_queries)) for i in range(0, n_queries, step)]
+
+
 def _kth_task(cols, k, size, last):
-    """The weighted k-th neighbour distance of each query location, kept when it is settled."""
+    """The weighted k-th neighbour distance of each query location, kept when it is settled.
+
+    Every weight is at least 1, so the weighted k-th distance is among the k
+    smallest distances; a partial selection finds those before sorting.
+    """
 
     def kth(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty:
+        if qdf.empty or rdf.empty:
             return pd.DataFrame({"loc": pd.Series([], dtype="int64"), "kdist": pd.Series([], dtype="float64")})
-        d = _dist(qdf[cols].to_numpy(float), rdf[cols].to_numpy(float))
+        q = qdf[cols].to_numpy(float)
+        r = rdf[cols].to_numpy(float)
         w = rdf["w"].to_numpy(float)
-        order = np.argsort(d, axis=1, kind="stable")
-        cum = np.cumsum(w[order], axis=1)
-        idx = (cum < k).sum(axis=1)
-        ok = idx < d.shape[1]
-        kd = np.where(ok, d[np.arange(len(d)), order[np.arange(len(d)), np.minimum(idx, d.shape[1] - 1)]], np.inf)
-        resolved = ok & ((kd <= size) | last)
-        return pd.DataFrame({"loc": qdf["loc"].to_numpy()[resolved], "kdist": kd[resolved]})
+        kk = min(k, len(r))
+        out = np.empty(len(q))
+        for part in _query_chunks(len(q), len(r)):
+            d = _dist(q[part], r)
+            near = np.argpartition(d, kk - 1, axis=1)[:, :kk] if kk < d.shape[1] else np.tile(np.arange(d.shape[1]), (len(d), 1))
+            dn = np.take_along_axis(d, near, 1)
+            order = np.argsort(dn, axis=1, kind="stable")
+            dn = np.take_along_axis(dn, order, 1)
+            cum = np.cumsum(w[np.take_along_axis(near, order, 1)], axis=1)
+            idx = (cum < k).sum(axis=1)
+            ok = idx < kk
+            out[part] = np.where(ok, dn[np.arange(len(dn)), np.minimum(idx, kk - 1)], np.inf)
+        resolved = np.isfinite(out) & ((out <= size) | last)
+        return pd.DataFrame({"loc": qdf["loc"].to_numpy()[resolved], "kdist": out[resolved]})
 
     return kth
 
@@ -302,12 +320,14 @@ def border_links(locs_k: DataFrame, cols: list[str], eps: float) -> DataFrame:
     def nearest(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or rdf.empty:
             return pd.DataFrame({"loc": pd.Series([], dtype="int64"), "core": pd.Series([], dtype="int64")})
-        d = _dist(qdf[cols].to_numpy(float), rdf[cols].to_numpy(float))
+        q, refs = qdf[cols].to_numpy(float), rdf[cols].to_numpy(float)
         rl = rdf["loc"].to_numpy()
-        within = d <= eps
-        has = within.any(axis=1)
         big = np.iinfo(np.int64).max
-        pick = np.where(within, rl[None, :], big).min(axis=1)
+        pick = np.full(len(q), big, dtype=np.int64)
+        for part in _query_chunks(len(q), len(refs)):
+            within = _dist(q[part], refs) <= eps
+            pick[part] = np.where(within, rl[None, :], big).min(axis=1)
+        has = pick != big
         return pd.DataFrame({"loc": qdf["loc"].to_numpy()[has], "core": pick[has]})
 
     found = _groups(others, cores, cols, eps).applyInPandas(_cell_task(nearest), "loc long, core long")
@@ -337,8 +357,10 @@ def reach_radius(locs_k: DataFrame, cols: list[str], cap: float, start: float) -
             if rdf.empty:
                 r = own
             else:
-                d = _dist(qdf[cols].to_numpy(float), rdf[cols].to_numpy(float))
-                m = np.maximum(d, rdf["kdist"].to_numpy(float)[None, :]).min(axis=1)
+                q, refs, kd = qdf[cols].to_numpy(float), rdf[cols].to_numpy(float), rdf["kdist"].to_numpy(float)
+                m = np.empty(len(q))
+                for part in _query_chunks(len(q), len(refs)):
+                    m[part] = np.maximum(_dist(q[part], refs), kd[None, :]).min(axis=1)
                 r = np.minimum(own, m)
             r = np.where(r <= cap, r, np.inf)
             return pd.DataFrame({"loc": qdf["loc"].to_numpy(), "r": r})
