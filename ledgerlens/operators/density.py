@@ -11,14 +11,19 @@ matrix with NumPy. Point pairs are never written as rows.
   the 27 cells can be closer than that.
 * A location is a core at radius eps exactly when its k-distance (self
   included) is at most eps, so DBSCAN needs no separate counting pass.
-* Clusters are connected components of the core graph: each cell task
-  returns only a star (component root, member) per local component, and the
-  global components come from min-label propagation with pointer jumping,
-  written to the checkpoint folder at every round.
+* Clusters are connected components of the core graph. Cores are grouped
+  into sub-cells of side eps/sqrt(3), whose diagonal is eps, so all cores of
+  a sub-cell are one node. One grouped pass over (radius, cell) for every
+  radius at once links sub-cells within two steps that hold a pair of cores
+  within eps (skipping pairs already joined, trying nearest points first)
+  and returns each local component as a star; the global components come
+  from min-label propagation with pointer jumping, written to the
+  checkpoint folder at every round.
 * A location stops being noise at r(p) = min over q of max(d(p, q), kdist(q)),
   q ranging over p itself and its neighbours, so one pass gives the noise
   count of every radius.
 
+Distance blocks inside a task are computed in bounded slices of query rows.
 Grids suit a handful of dimensions (3 here); cost grows with 3^d.
 """
 
