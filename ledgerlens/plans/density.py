@@ -25,13 +25,16 @@ class Density:
         self.min_samples = min_samples
         kd = DE.k_distance(self.locs, Z, min_samples)
         self.locs_k = materialize(self.locs.join(kd, "loc", "left"))
+        self._searched = None
 
     def search(self, radii=P.EPS_GRID) -> DataFrame:
         cap = max(radii)
         reach = DE.reach_radius(self.locs_k, Z, cap, DE.start_cell(self.n, self.min_samples))
         weighted = reach.join(self.locs_k.select("loc", "w"), "loc")
         noise = weighted.agg(*[F.sum(F.when(F.col("r") > F.lit(e), F.col("w")).otherwise(0.0)).alias(f"n{i}") for i, e in enumerate(radii)]).first()
-        labels = self.core_components(list(radii))
+        reps = DE.core_reps(self.locs_k, Z, list(radii))
+        labels = self.core_components(list(radii), reps)
+        self._searched = ([float(r) for r in radii], reps, labels)
         clusters = {r["e"]: r["c"] for r in labels.groupBy("e").agg(F.countDistinct("l").alias("c")).collect()}
         rows = []
         for i, e in enumerate(radii):
@@ -45,10 +48,14 @@ class Density:
 
     def labels(self, eps: float) -> DataFrame:
         """Per record: cluster (-1 for noise, others numbered by size), is_core, is_noise."""
-        reps = DE.core_reps(self.locs_k, Z, [eps])
-        comp = reps.select("loc", "rep").join(self.core_components([eps], reps).select(F.col("v").alias("rep"), "l"), "rep").select(
-            F.col("loc").alias("v"), "l"
-        )
+        if self._searched and float(eps) in self._searched[0]:
+            e = self._searched[0].index(float(eps))
+            reps = self._searched[1].where(F.col("e") == e)
+            core_labels = self._searched[2].where(F.col("e") == e)
+        else:
+            reps = DE.core_reps(self.locs_k, Z, [eps])
+            core_labels = self.core_components([eps], reps)
+        comp = reps.select("loc", "rep").join(core_labels.select(F.col("v").alias("rep"), "l"), "rep").select(F.col("loc").alias("v"), "l")
         border = DE.border_links(self.locs_k, Z, eps).join(comp.select(F.col("v").alias("core"), F.col("l").alias("bl")), "core")
         per_loc = (
             self.locs_k.select("loc", "w", "kdist")
