@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,45 +26,37 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    In local mode without the setting, a fresh folder under the system temp
-    directory is used, since a local session has no shared storage anyway.
-    On a cluster without the setting there is none, and callers fall back to
-    replicated persistence.
+    A local session without the setting uses a fresh folder under the system
+    temp directory; on a cluster, where executors share no such folder, the
+    setting is required.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """The path of a folder that does not exist yet, under the shared folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    The rows are written as a Parquet table under the shared checkpoint
-    folder and read back, so later passes prune columns at the scan and a lost
-    executor cannot force a recomputation of the whole upstream plan. Without a
-    checkpoint folder, the frame is persisted with two replicas instead.
+    The rows are written as a Parquet table under the shared folder and read
+    back, so later passes prune columns at the scan and a lost executor does
+    not cause the whole upstream plan to run again.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = os.path.join(folder, "tables", uuid.uuid4().hex)
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK_2)
-    kept.count()
-    return kept
+    path = new_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
