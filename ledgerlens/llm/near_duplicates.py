@@ -5,7 +5,8 @@ are similar enough share at least m shingles among the first ones of each, if
 those prefixes are m - 1 shingles longer than the shortest safe prefix. Each
 document picks its own m: a longer prefix costs more postings and saves
 comparisons, weighed by how common its shingles are. Only documents that share
-the smaller m of the two are compared in full.
+as many prefix shingles as their sizes and prefixes ask for are compared in
+full.
 
 Groups of copies do not multiply: equal sets are one class, and within a group
 of similar classes each is first compared with a few leaders. Only classes that
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.components import connected_components
@@ -33,6 +34,10 @@ ID_BITS = 1 << 26
 MOST_MATCHES = 4
 #: Cost of comparing two documents in full, in postings read.
 COMPARISON = 20.0
+#: Meetings of classes at a shingle that are few enough to look at all of them.
+FEW_PAIRS = 2_000_000
+#: Part of the prefixes' room that a pair is looked for in.
+ROOM = 0.25
 
 
 def shingle_sets(block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +61,7 @@ def set_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def prefixes(hashes: np.ndarray, bounds: np.ndarray, frequency: np.ndarray, usual: float, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each prefix shingle its place in ``hashes`` and its row, and the matches that each row asks for."""
+    """For each prefix shingle its place in ``hashes``, its row and its rank there, and the matches that each row asks for."""
     sizes = np.diff(bounds)
     row = np.repeat(np.arange(len(sizes)), sizes)
     common = np.maximum(sketches.lookup(frequency, hashes).astype(np.float64) - usual, 0)
@@ -70,8 +75,9 @@ def prefixes(hashes: np.ndarray, bounds: np.ndarray, frequency: np.ndarray, usua
         total = (cost[stop] - cost[bounds[:-1]]) * (1 + COMPARISON / m)
         better = (total < least) & (m <= np.maximum(needed, 1))
         matches[better], least[better] = m, total[better]
-    inside = np.arange(len(hashes)) - bounds[:-1][row] < (sizes - needed + matches)[row]
-    return order[inside], row[inside], matches
+    rank = np.arange(len(hashes)) - bounds[:-1][row]
+    inside = rank < (sizes - needed + matches)[row]
+    return order[inside], row[inside], rank[inside], matches
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -114,12 +120,14 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         for batch in batches:
             for block in blocks(batch.column(0)):
                 hashes, bounds = shingle_sets(block, words)
-                place, row, matches = prefixes(hashes, bounds, frequency.value, usual, similarity)
-                columns = [hashes[place].view(np.int64), set_keys(hashes, bounds)[row], matches[row].astype(np.int8), sketches.lookup(frequency.value, hashes[place]) > crowded]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "key", "matches", "crowded"])
+                place, row, rank, matches = prefixes(hashes, bounds, frequency.value, usual, similarity)
+                sizes = np.diff(bounds)
+                beyond = np.maximum(np.ceil(similarity * sizes - 1e-9).astype(np.int64) - matches, 0)
+                columns = [hashes[place].view(np.int64), set_keys(hashes, bounds)[row], rank.astype(np.int32), sizes[row].astype(np.int32), beyond[row].astype(np.int32), sketches.lookup(frequency.value, hashes[place]) > crowded]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "key", "rank", "size", "beyond", "crowded"])
 
     members = materialize(texts.mapInArrow(describe, f"id {id_type}, n_shingles long, key long"))
-    postings = texts.select("text").mapInArrow(post, "shingle long, key long, matches byte, crowded boolean")
+    postings = texts.select("text").mapInArrow(post, "shingle long, key long, rank int, size int, beyond int, crowded boolean")
     links = similar_classes(texts, members, _shared(postings), words, similarity)
     components = connected_components(links)
     classes = members.filter("n_shingles > 0").groupBy("key").agg(F.min("id").alias("smallest"))
@@ -136,11 +144,9 @@ def _shared(postings: DataFrame) -> DataFrame:
     Postings of uncrowded shingles, of which there are few each, meet by
     shingle; crowded ones need no such test.
     """
-    from pyspark.sql import Window
-
     by_shingle = Window.partitionBy("shingle")
     spread = postings.filter("NOT crowded").withColumn("low", F.min("key").over(by_shingle)).withColumn("high", F.max("key").over(by_shingle))
-    found = spread.filter("low <> high").select("shingle", "key", "matches").union(postings.filter("crowded").select("shingle", "key", "matches"))
+    found = spread.filter("low <> high").drop("crowded", "low", "high").union(postings.filter("crowded").drop("crowded"))
     return materialize(found.distinct())
 
 
@@ -172,8 +178,8 @@ def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, w
         if not pairs_left:
             break
         open_postings = placed.join(mixed.select("shingle"), "shingle")
-        last = pairs_left <= 2_000_000 or pairs_left > 0.7 * before
-        candidates = _pairs_apart(open_postings) if last else _pairs_with_leaders(open_postings, turn)
+        last = pairs_left <= FEW_PAIRS or pairs_left > 0.25 * before
+        candidates = _pairs_apart(open_postings, similarity) if last else _pairs_with_leaders(open_postings, turn, similarity)
         found = materialize(_compare(candidates, compared, words, similarity))
         links = found if links is None else links.union(found)
         if last:
@@ -198,22 +204,41 @@ def _id_bits(chosen: DataFrame) -> np.ndarray:
     return sketches.merged(bits.mapInArrow(fill, sketches.SCHEMA), ID_BITS // 8, "uint8", np.bitwise_or)
 
 
-def _pairs_with_leaders(postings: DataFrame, turn: int) -> DataFrame:
-    """Each class with the leader of each of its shingles, if they are still apart; every turn has other leaders."""
-    order = F.xxhash64("key", F.lit(turn))
-    leaders = postings.groupBy("shingle").agg(F.min(F.struct(order, "key", "component")).alias("leader")).select("shingle", F.col("leader.key").alias("a"), F.col("leader.component").alias("leading"))
-    return postings.join(leaders, "shingle").filter("component <> leading").select("a", F.col("key").alias("b")).distinct()
+def _alike_in_size(similarity: float) -> Column:
+    """Whether two sets' sizes allow the similarity."""
+    return F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * F.lit(similarity - 1e-9)
+
 
+def _pairs_with_leaders(postings: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """Each class with the leader of each of its shingles, if they are still apart.
+
+    A set with few shingles of its own has its shared ones early in its order.
+    Such a set is in the middle of its group and leads in the first turn;
+    later turns have random leaders.
+    """
+    order = F.struct(F.lit(0) if turn else F.col("rank"), F.xxhash64("key", F.lit(turn)))
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct(order, "key", "component", "size")).alias("leader"))
+    leaders = leaders.select("shingle", F.col("leader.key").alias("a"), F.col("leader.component").alias("leading"), F.col("leader.size").alias("a_size"))
+    met = postings.withColumnRenamed("size", "b_size").join(leaders, "shingle").filter("component <> leading")
+    return met.filter(_alike_in_size(similarity)).select("a", F.col("key").alias("b")).distinct()
 
-def _pairs_apart(postings: DataFrame) -> DataFrame:
-    """All pairs of classes in different components that share as many prefix shingles as the less demanding asks for."""
+
+def _pairs_apart(postings: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of classes in different components that share enough prefix shingles.
+
+    Two sets with an overlap of o shingles share at least m within the first
+    size - o + m of each, for every m that the prefixes have room for. A small
+    m looks at fewer shingles and a large one lets fewer pairs through; a
+    quarter of the room serves both.
+    """
     parts = postings.select("shingle", "component").distinct()
     meetings = parts.alias("x").join(parts.alias("y"), "shingle").filter("x.component < y.component").select("shingle", F.col("x.component").alias("left"), F.col("y.component").alias("right"))
-    one = postings.select("shingle", F.col("component").alias("left"), F.col("key").alias("a"), F.col("matches").alias("a_matches"))
-    two = postings.select("shingle", F.col("component").alias("right"), F.col("key").alias("b"), F.col("matches").alias("b_matches"))
-    together = meetings.join(one, ["shingle", "left"]).join(two, ["shingle", "right"])
-    shared = together.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(F.least("a_matches", "b_matches")).alias("needed"))
-    return shared.filter("shared >= needed").select("a", "b")
+    one, two = (postings.select("shingle", F.col("component").alias(side), *[F.col(old).alias(new) for old, new in (("key", k), ("rank", f"{k}_rank"), ("size", f"{k}_size"), ("beyond", f"{k}_beyond"))]) for k, side in (("a", "left"), ("b", "right")))
+    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * F.lit(similarity / (1 + similarity)) - 1e-6)
+    needed = F.ceil((overlap - F.greatest("a_beyond", "b_beyond")) * F.lit(ROOM))
+    early = (F.col("a_rank") < F.col("a_size") - overlap + needed) & (F.col("b_rank") < F.col("b_size") - overlap + needed)
+    together = meetings.join(one, ["shingle", "left"]).join(two, ["shingle", "right"]).filter(_alike_in_size(similarity) & early)
+    return together.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed")).filter("shared >= needed").select("a", "b")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:

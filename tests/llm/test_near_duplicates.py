@@ -6,6 +6,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+from ledgerlens.llm import near_duplicates
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,7 +53,9 @@ def made_rows():
     return [(k * 3, text) for k, text in enumerate(rows)]
 
 
-def test_made_rows(spark):
+@pytest.mark.parametrize("few_pairs", [0, 1 << 30])
+def test_made_rows(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few_pairs)
     rows = made_rows()
     table = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, key int, component int")
     assert sorted(tuple(r) for r in near_duplicate_groups(table).collect()) == brute_force(rows)
