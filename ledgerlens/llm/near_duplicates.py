@@ -204,41 +204,48 @@ def _id_bits(chosen: DataFrame) -> np.ndarray:
     return sketches.merged(bits.mapInArrow(fill, sketches.SCHEMA), ID_BITS // 8, "uint8", np.bitwise_or)
 
 
-def _alike_in_size(similarity: float) -> Column:
-    """Whether two sets' sizes allow the similarity."""
-    return F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * F.lit(similarity - 1e-9)
+def _enough_shared(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of postings that met at a shingle, a in the smaller set, if they share enough of them early.
+
+    Two sets with an overlap of o shingles share at least m within the first
+    size - o + m of each, for every m that the prefixes have room for. A small
+    m looks at fewer shingles and a large one lets fewer pairs through; a
+    quarter of the room serves both.
+    """
+    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * F.lit(similarity / (1 + similarity)) - 1e-6)
+    needed = F.greatest(F.lit(1), F.ceil((overlap - F.greatest("a_beyond", "b_beyond")) * F.lit(ROOM)))
+    early = (F.col("a_rank") < F.col("a_size") - overlap + needed) & (F.col("b_rank") < F.col("b_size") - overlap + needed)
+    alike = F.col("a_size") >= F.col("b_size") * F.lit(similarity - 1e-9)
+    return met.filter(alike & early).groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed")).filter("shared >= needed").select("a", "b")
+
+
+def _side(postings: DataFrame, k: str) -> DataFrame:
+    return postings.select("shingle", *[F.col(old).alias(new) for old, new in (("key", k), ("component", f"{k}_component"), ("rank", f"{k}_rank"), ("size", f"{k}_size"), ("beyond", f"{k}_beyond"))])
+
+
+_APART = "a_component <> b_component AND (a_size < b_size OR a_size = b_size AND a < b)"
 
 
 def _pairs_with_leaders(postings: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Each class with the leader of each of its shingles, if they are still apart.
+    """Classes with the leader of shingles that they share, if they are still apart.
 
     A set with few shingles of its own has its shared ones early in its order.
     Such a set is in the middle of its group and leads in the first turn;
     later turns have random leaders.
     """
     order = F.struct(F.lit(0) if turn else F.col("rank"), F.xxhash64("key", F.lit(turn)))
-    leaders = postings.groupBy("shingle").agg(F.min(F.struct(order, "key", "component", "size")).alias("leader"))
-    leaders = leaders.select("shingle", F.col("leader.key").alias("a"), F.col("leader.component").alias("leading"), F.col("leader.size").alias("a_size"))
-    met = postings.withColumnRenamed("size", "b_size").join(leaders, "shingle").filter("component <> leading")
-    return met.filter(_alike_in_size(similarity)).select("a", F.col("key").alias("b")).distinct()
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct(order, *postings.columns)).alias("leader")).select("leader.*").select(postings.columns)
+    led = _side(leaders, "a").join(_side(postings, "b"), "shingle").filter(_APART)
+    leading = _side(postings, "a").join(_side(leaders, "b"), "shingle").filter(_APART)
+    return _enough_shared(led.unionByName(leading), similarity)
 
 
 def _pairs_apart(postings: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of classes in different components that share enough prefix shingles.
-
-    Two sets with an overlap of o shingles share at least m within the first
-    size - o + m of each, for every m that the prefixes have room for. A small
-    m looks at fewer shingles and a large one lets fewer pairs through; a
-    quarter of the room serves both.
-    """
-    parts = postings.select("shingle", "component").distinct()
-    meetings = parts.alias("x").join(parts.alias("y"), "shingle").filter("x.component < y.component").select("shingle", F.col("x.component").alias("left"), F.col("y.component").alias("right"))
-    one, two = (postings.select("shingle", F.col("component").alias(side), *[F.col(old).alias(new) for old, new in (("key", k), ("rank", f"{k}_rank"), ("size", f"{k}_size"), ("beyond", f"{k}_beyond"))]) for k, side in (("a", "left"), ("b", "right")))
-    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * F.lit(similarity / (1 + similarity)) - 1e-6)
-    needed = F.ceil((overlap - F.greatest("a_beyond", "b_beyond")) * F.lit(ROOM))
-    early = (F.col("a_rank") < F.col("a_size") - overlap + needed) & (F.col("b_rank") < F.col("b_size") - overlap + needed)
-    together = meetings.join(one, ["shingle", "left"]).join(two, ["shingle", "right"]).filter(_alike_in_size(similarity) & early)
-    return together.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed")).filter("shared >= needed").select("a", "b")
+    """All pairs of classes in different components that share enough prefix shingles."""
+    size, ratio = F.col("size"), similarity / (1 + similarity)
+    room = F.ceil((F.ceil(size * F.lit(ratio * (1 + 1 / similarity))) - F.col("beyond")) * F.lit(ROOM))
+    smaller = postings.filter(F.col("rank") < size - F.ceil(size * F.lit(2 * ratio) - 1e-6) + F.greatest(F.lit(1), room))
+    return _enough_shared(_side(smaller, "a").join(_side(postings, "b"), "shingle").filter(_APART), similarity)
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
