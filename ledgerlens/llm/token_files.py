@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_arrays import blocks, span_hashes
 
-BLOCK_BYTES = 1 << 23
-MOST_CACHED = 3_000_000
+BLOCK_BYTES = 1 << 21
+MOST_CACHED = 1_500_000
 _SPACE = 32
 #: Bytes that can follow a space and surely start a character that is not white space.
 _STARTS = np.zeros(256, dtype=bool)
