@@ -34,8 +34,8 @@ ID_BITS = 1 << 26
 MOST_MATCHES = 4
 #: Cost of comparing two documents in full, in postings read.
 COMPARISON = 20.0
-#: Meetings of classes at a shingle that are few enough to look at all of them.
-FEW_PAIRS = 2_000_000
+#: Meetings of two classes at a shingle, for each posting, that are few enough to look at all of them.
+FEW_MEETINGS = 20
 #: Part of the prefixes' room that a pair is looked for in.
 ROOM = 0.25
 
@@ -168,7 +168,7 @@ def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, w
 
     groups = postings.select("key").distinct().withColumn("component", F.col("key"))
     links: DataFrame | None = None
-    before, turn = math.inf, 0
+    before, turn, posted = math.inf, 0, postings.count()
     while True:
         placed = postings.join(groups, "key")
         sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
@@ -178,7 +178,7 @@ def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, w
         if not pairs_left:
             break
         open_postings = placed.join(mixed.select("shingle"), "shingle")
-        last = pairs_left <= FEW_PAIRS or pairs_left > 0.25 * before
+        last = pairs_left <= FEW_MEETINGS * posted or pairs_left > 0.25 * before
         candidates = _pairs_apart(open_postings, similarity) if last else _pairs_with_leaders(open_postings, turn, similarity)
         found = materialize(_compare(candidates, compared, words, similarity))
         links = found if links is None else links.union(found)

@@ -53,9 +53,9 @@ def made_rows():
     return [(k * 3, text) for k, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize("few_pairs", [0, 1 << 30])
-def test_made_rows(spark, monkeypatch, few_pairs):
-    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few_pairs)
+@pytest.mark.parametrize("few_meetings", [0, 1 << 30])
+def test_made_rows(spark, monkeypatch, few_meetings):
+    monkeypatch.setattr(near_duplicates, "FEW_MEETINGS", few_meetings)
     rows = made_rows()
     table = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, key int, component int")
     assert sorted(tuple(r) for r in near_duplicate_groups(table).collect()) == brute_force(rows)
