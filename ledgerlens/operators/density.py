@@ -81,8 +81,11 @@ def _cell_task(fn):
 
 
 def _dist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-    return np.sqrt(np.maximum(d2, 0.0))
+    """Distances between all rows; subtracting first keeps points at one place at distance 0."""
+    squares = np.zeros((len(a), len(b)))
+    for k in range(a.shape[1]):
+        squares += (a[:, k, None] - b[None, :, k]) ** 2
+    return np.sqrt(squares)
 
 
 def start_cell(n_records: int, k: int) -> float:

@@ -73,12 +73,14 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
         .join(b, "kb")
     )
     n = float(n_baskets)
+    # Whole-number products make equal lifts equal to the last bit, so that ranks can break ties by text.
+    lift = (F.col("c_ab") * F.lit(int(n_baskets))) / (F.col("c_a") * F.col("c_b"))
     rules = joined.select(
         "antecedent",
         "consequent",
         (F.col("c_ab") / F.lit(n)).alias("support"),
         (F.col("c_ab") / F.col("c_a")).alias("confidence"),
-        ((F.col("c_ab") / F.col("c_a")) / (F.col("c_b") / F.lit(n))).alias("lift"),
+        lift.alias("lift"),
     )
     return rules.where((F.col("confidence") >= F.lit(min_confidence)) & (F.col("lift") >= F.lit(min_lift)))
 

@@ -25,7 +25,7 @@ VALUE_COUNT_COLUMNS = P.NATIVE_CATEGORIES + ("channel", "anomaly")
 
 def checked_scan(spark: SparkSession, data_dir: str, required=DEFAULT_REQUIRED) -> DataFrame:
     """The required feature columns of every row, or an error naming each missing column."""
-    return SRC.checked_scan(SRC.read_records(spark, data_dir), list(required))
+    return SRC.checked_scan(spark.read.parquet(SRC.table_path(data_dir, "bank_records")), list(required))
 
 
 def categorical_scan(spark: SparkSession, data_dir: str) -> DataFrame:
