@@ -3,8 +3,8 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 buffer, which does not survive billions of distinct doubles. Here the rank is
 bracketed with ``percentile_approx``; one counting pass gives the number of
-values below each bracket; only the values inside a bracket (about
-``4 / accuracy`` of the group) are ranked by a window. If a bracket were ever
+values below each bracket; only the distinct values inside a bracket (about
+``4 / accuracy`` of the group at most) are ranked by a window. If a bracket were ever
 missed, that group falls back to ranking its whole range, so the result is
 always exact.
 
@@ -95,14 +95,13 @@ def exact_quantiles(
             F.filter("_t", lambda t: (F.col("_v") >= t["lo"]) & (F.col("_v") <= t["hi"]))
         ).alias("t"),
     )
-    w = Window.partitionBy(*g, "t.i").orderBy("_v")
-    ranked = cand.select(
-        *g, "_v", F.col("t.i").alias("i"), F.col("t.k0").alias("k0"), F.col("t.k1").alias("k1"),
-        (F.col("t.base") + F.row_number().over(w) - 1).alias("rank"),
-    ).where((F.col("rank") == F.col("k0")) | (F.col("rank") == F.col("k1")))
+    # Equal values are counted before they are ranked, so ties do not meet in the window's task.
+    tied = cand.groupBy(*g, "t.i", "t.k0", "t.k1", "t.base", "_v").agg(F.count("*").alias("ties"))
+    upto = Window.partitionBy(*g, "i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tied.withColumn("after", F.col("base") + F.sum("ties").over(upto))
     picked = ranked.groupBy(*g, "i").agg(
-        F.max(F.when(F.col("rank") == F.col("k0"), F.col("_v"))).alias("v0"),
-        F.max(F.when(F.col("rank") == F.col("k1"), F.col("_v"))).alias("v1"),
+        F.min(F.when(F.col("after") > F.col("k0"), F.col("_v"))).alias("v0"),
+        F.min(F.when(F.col("after") > F.col("k1"), F.col("_v"))).alias("v1"),
     )
     out = (
         brackets.select(*g, "_n", F.explode("_t").alias("t"))

@@ -62,177 +62,6 @@ def with_fence_flags(df: DataFrame, fences: dict[str, tuple], flag: str, prefix:
     return df.withColumns(outs).withColumn(flag, _any([F.col(n) for n in outs]))
 
 
-# --------------------------------------------------------------------------- medcouple
-
-_BAND_MAX = 200_000
-_BROADCAST_MAX = 5_000_000
-_TRIALS = 64
-
-
-def _h(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a - b) / (a + b)
-
-
-def _first_at_most(a: np.ndarray, lower: np.ndarray, t: float) -> np.ndarray:
-    """For each a, the first index i of the ascending ``lower`` with h(a, lower[i]) <= t.
-
-    h falls as b grows, so the qualifying b form a suffix. The closed-form
-    threshold gives a start, and a few steps settle floating-point edges. The
-    non-pair a = b = 0 counts as h = +inf, which keeps the suffix shape.
-    """
-    n = len(lower)
-    if t >= 1:
-        return np.zeros(len(a), dtype=np.int64)
-    if t < -1:
-        return np.full(len(a), n, dtype=np.int64)
-    if t == -1:
-        # only a = 0 reaches h = -1, for every b > 0
-        start = np.searchsorted(lower, 0.0, side="right")
-        return np.where(a == 0, start, n).astype(np.int64)
-    g = (1 - t) / (1 + t)
-    idx = np.searchsorted(lower, a * g, side="left").astype(np.int64)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for _ in range(4):
-            prev = np.clip(idx - 1, 0, n - 1)
-            move_left = (idx > 0) & (_h(a, lower[prev]) <= t) & ~((a == 0) & (lower[prev] == 0))
-            idx = np.where(move_left, idx - 1, idx)
-            cur = np.clip(idx, 0, n - 1)
-            move_right = (idx < n) & ((_h(a, lower[cur]) > t) | ((a == 0) & (lower[cur] == 0)))
-            idx = np.where(move_right, idx + 1, idx)
-    return idx
-
-
-def _count_at(upper: DataFrame, lower_vals: np.ndarray, lower_tail: np.ndarray, ts: list[float]):
-    """For each t, the weighted number of pairs with h <= t and the number of distinct value pairs,
-    in one pass over the upper values."""
-    ts_arr = list(ts)
-
-    def count(batches):
-        lv, tail = lower_vals, lower_tail
-        n = len(lv)
-        acc = np.zeros(len(ts_arr))
-        dis = np.zeros(len(ts_arr))
-        for pdf in batches:
-            a = pdf["a"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            for j, t in enumerate(ts_arr):
-                idx = _first_at_most(a, lv, t)
-                acc[j] += float(np.sum(w * tail[idx]))
-                dis[j] += float(np.sum(n - idx))
-        yield pd.DataFrame({"j": np.arange(len(ts_arr)), "c": acc, "d": dis})
-
-    parts = (
-        upper.mapInPandas(count, "j long, c double, d double")
-        .groupBy("j").agg(F.sum("c").alias("c"), F.sum("d").alias("d")).collect()
-    )
-    out = np.zeros(len(ts_arr))
-    distinct = np.zeros(len(ts_arr))
-    for r in parts:
-        out[r["j"]] = r["c"]
-        distinct[r["j"]] = r["d"]
-    return out, distinct
-
-
-def _band_values(upper: DataFrame, lower_vals: np.ndarray, lower_w: np.ndarray, t_lo: float, t_hi: float) -> pd.DataFrame:
-    """Kernel values h in (t_lo, t_hi] with pair weights; the band is small by construction."""
-
-    def emit(batches):
-        lv, lw = lower_vals, lower_w
-        for pdf in batches:
-            a = pdf["a"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            start = _first_at_most(a, lv, t_hi)
-            stop = _first_at_most(a, lv, t_lo)
-            hs, ws = [], []
-            for i in np.nonzero(stop > start)[0]:
-                b = lv[start[i]:stop[i]]
-                keep = ~((a[i] == 0) & (b == 0))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    hs.append(_h(a[i], b[keep]))
-                ws.append(w[i] * lw[start[i]:stop[i]][keep])
-            if hs:
-                yield pd.DataFrame({"h": np.concatenate(hs), "w": np.concatenate(ws)})
-
-    rows = upper.mapInPandas(emit, "h double, w double").groupBy("h").agg(F.sum("w").alias("w")).collect()
-    return pd.DataFrame({"h": [r["h"] for r in rows], "w": [r["w"] for r in rows]}).sort_values("h")
-
-
-def medcouple(df: DataFrame, column: str) -> tuple[float | None, int]:
-    """Exact medcouple of a column over all its non-null values, and the number of pairs used.
-
-    Over pairs u >= m >= l of distinct positions with u != l,
-    h = ((u - m) - (m - l)) / (u - l); the result is the median of h. The n^2/4
-    pairs are never built: the number of pairs with h <= t is a sorted count
-    (for a = u - m, h <= t exactly when b = m - l >= a (1 - t) / (1 + t)), so
-    a few passes over the upper half, each testing 64 values of t, narrow the
-    median to a band of at most 200,000 pairs that is then listed exactly.
-    Values are grouped with weights first, so ties never inflate the band.
-    """
-    vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    med_row = exact_quantiles(vals, [], "x", [0.5]).first()
-    if med_row is None or med_row["quantile"] is None:
-        return None, 0
-    m = float(med_row["quantile"])
-    distinct = vals.groupBy("x").agg(F.count("*").cast("double").alias("w"))
-    lower_size = distinct.where(F.col("x") <= m).count()
-    if lower_size > _BROADCAST_MAX:
-        raise ValueError(
-            f"medcouple: {lower_size} distinct values below the median exceed the broadcast bound {_BROADCAST_MAX}"
-        )
-    lower_rows = distinct.where(F.col("x") <= m).select((F.lit(m) - F.col("x")).alias("b"), "w").orderBy("b").collect()
-    lower_vals = np.array([r["b"] for r in lower_rows], dtype=float)
-    lower_w = np.array([r["w"] for r in lower_rows], dtype=float)
-    lower_tail = np.concatenate([np.cumsum(lower_w[::-1])[::-1], [0.0]])
-    upper = distinct.where(F.col("x") >= m).select((F.col("x") - F.lit(m)).alias("a"), "w")
-    agg = upper.agg(F.sum("w").alias("wu"), F.sum(F.when(F.col("a") == 0, F.col("w"))).alias("wm")).first()
-    w_upper = agg["wu"] or 0.0
-    w_m = agg["wm"] or 0.0
-    total = float(np.sum(lower_w)) * w_upper - w_m * w_m
-    n_pairs = int(round(total))
-    if n_pairs <= 0:
-        return None, 0
-    ranks = [(n_pairs + 1) // 2] if n_pairs % 2 else [n_pairs // 2, n_pairs // 2 + 1]
-
-    # Invariant: fewer than min(ranks) pairs have h <= t_lo, at least max(ranks) have h <= t_hi.
-    t_lo, t_hi = -1.0 - 1e-9, 1.0
-    c_lo, c_hi = 0.0, float(n_pairs)
-    d_lo, d_hi = 0.0, float(len(lower_vals)) * float(upper.count())
-    for _ in range(40):
-        if d_hi - d_lo <= _BAND_MAX or t_hi - t_lo < 1e-12:
-            break
-        grid = list(np.linspace(t_lo, t_hi, _TRIALS + 2)[1:-1])
-        counts, distinct_counts = _count_at(upper, lower_vals, lower_tail, grid)
-        new = (t_lo, c_lo, d_lo, t_hi, c_hi, d_hi)
-        lo_t, lo_c, lo_d, hi_t, hi_c, hi_d = new
-        for t, c, d in zip(grid, counts, distinct_counts):
-            if c < min(ranks):
-                lo_t, lo_c, lo_d = t, c, d
-            if c >= max(ranks):
-                hi_t, hi_c, hi_d = t, c, d
-                break
-        if (lo_t, hi_t) == (t_lo, t_hi):
-            break
-        t_lo, c_lo, d_lo, t_hi, c_hi, d_hi = lo_t, lo_c, lo_d, hi_t, hi_c, hi_d
-    band = _band_values(upper, lower_vals, lower_w, t_lo, t_hi)
-    cum = c_lo + band["w"].cumsum().to_numpy()
-    picks = []
-    hv = band["h"].to_numpy()
-    for k in ranks:
-        pos = int(np.searchsorted(cum, k - 0.5, side="left"))
-        picks.append(float(hv[min(pos, len(hv) - 1)]) if len(hv) else None)
-    if any(p is None for p in picks):
-        return None, n_pairs
-    return float(np.mean(picks)), n_pairs
-
-
-def medcouple_table(df: DataFrame, columns) -> DataFrame:
-    rows = []
-    for c in columns:
-        mc, pairs = medcouple(df, c)
-        rows.append((c, mc, pairs))
-    return df.sparkSession.createDataFrame(rows, "feature string, medcouple double, pairs bigint")
-
-
 # --------------------------------------------------------------------------- z-scores
 
 def with_zscore_flags(df: DataFrame, columns, limit: float = 3.0) -> DataFrame:

@@ -160,7 +160,7 @@ def _kth_task(cols, k, size, last):
     return kth
 
 
-def components(edges: DataFrame, group: str = "e", max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame, group: str = "e") -> DataFrame:
     """Connected components per ``group``: rows (group, v, label = smallest node id of its component).
 
     ``edges`` has columns (group, a, b); self edges introduce isolated nodes.
@@ -170,7 +170,7 @@ def components(edges: DataFrame, group: str = "e", max_rounds: int = 100) -> Dat
     )
     both = materialize(both.distinct())
     labels = materialize(both.groupBy(group, "v").agg(F.least(F.min("u"), F.first("v")).alias("l")))
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels.select(group, F.col("v").alias("u"), F.col("l").alias("lu")), [group, "u"]).groupBy(group, "v").agg(
             F.min("lu").alias("m")
         )
@@ -183,8 +183,7 @@ def components(edges: DataFrame, group: str = "e", max_rounds: int = 100) -> Dat
         changed = jumped.join(labels.select(group, "v", F.col("l").alias("old")), [group, "v"]).where(F.col("l") != F.col("old")).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 # Sub-cells per cell side in the link pass: wider cells mean fewer, larger tasks and fewer

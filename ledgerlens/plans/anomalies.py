@@ -18,6 +18,7 @@ from ledgerlens import presets as P
 from ledgerlens.functions.clean import round_half_even
 from ledgerlens.operators import anomaly as AN
 from ledgerlens.operators import forest as FO
+from ledgerlens.operators.medcouple import medcouples
 from ledgerlens.operators.validate import with_balance_check
 from ledgerlens.plans.base import KEY, records, with_ratios
 from ledgerlens.session import materialize
@@ -38,7 +39,7 @@ def with_iqr(df: DataFrame, quartiles=None) -> DataFrame:
 
 
 def fit_medcouples(df: DataFrame) -> dict:
-    return {c: AN.medcouple(df, c)[0] for c in RATIOS}
+    return {c: value for c, (value, _) in medcouples(df, RATIOS).items()}
 
 
 def with_adjusted_iqr(df: DataFrame, quartiles=None, medcouples=None) -> DataFrame:
@@ -88,7 +89,8 @@ def iqr_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medcouple(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AN.medcouple_table(ratio_frame(spark, data_dir), RATIOS)
+    rows = [(c, value, pairs) for c, (value, pairs) in medcouples(ratio_frame(spark, data_dir), RATIOS).items()]
+    return spark.createDataFrame(rows, "feature string, medcouple double, pairs bigint")
 
 
 def adjusted_iqr_flags(spark: SparkSession, data_dir: str) -> DataFrame:
