@@ -343,24 +343,30 @@ def winsorized_long(df: DataFrame, key: str, columns, limit: float = P.WINSOR_LI
     return df.select(key, F.explode(F.array(*cells)).alias("c")).select(key, "c.feature", "c.capped_value", "c.was_capped")
 
 
-def standardized(df: DataFrame, columns, limit: float | None = P.WINSOR_LIMIT, prefix: str = "z_") -> DataFrame:
-    """Cap each column's upper tail (skipped when ``limit`` is None), then z-score with the population deviation.
-
-    A zero deviation gives 0. Adds ``<prefix><column>`` columns.
-    """
+def fit_scale(df: DataFrame, columns, limit: float | None = P.WINSOR_LIMIT) -> dict[str, tuple]:
+    """Per column its upper cap (None: uncapped), and the mean and population deviation of the capped values."""
     caps = fit_upper_caps(df, columns, limit) if limit else {c: None for c in columns}
     capped = {c: capped_expr(c, caps[c]) for c in columns}
     row = df.agg(
         *[F.avg(capped[c]).alias(f"{c}__m") for c in columns],
         *[F.stddev_pop(capped[c]).alias(f"{c}__s") for c in columns],
     ).first()
+    return {c: (caps[c], row[f"{c}__m"], row[f"{c}__s"]) for c in columns}
+
+
+def with_scale(df: DataFrame, scale: dict[str, tuple], prefix: str = "z_") -> DataFrame:
+    """Apply a fitted scale, of this or another table, as ``<prefix><column>`` columns. A zero deviation gives 0."""
     out = {}
-    for c in columns:
-        mean, sd = row[f"{c}__m"], row[f"{c}__s"]
+    for c, (cap, mean, sd) in scale.items():
         if mean is None:
             out[prefix + c] = F.lit(None).cast("double")
         elif not sd:
             out[prefix + c] = F.when(F.col(c).isNotNull(), F.lit(0.0))
         else:
-            out[prefix + c] = (capped[c] - F.lit(float(mean))) / F.lit(float(sd))
+            out[prefix + c] = (capped_expr(c, cap) - F.lit(float(mean))) / F.lit(float(sd))
     return df.withColumns(out)
+
+
+def standardized(df: DataFrame, columns, limit: float | None = P.WINSOR_LIMIT, prefix: str = "z_") -> DataFrame:
+    """Cap each column's upper tail (skipped when ``limit`` is None), then z-score with the population deviation."""
+    return with_scale(df, fit_scale(df, columns, limit), prefix)

@@ -10,12 +10,18 @@ float rounding inside FP-Growth can never drop an itemset that qualifies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import presets as P
 from ledgerlens.functions.order import with_position
+from ledgerlens.session import materialize
 
 _SEP = "\u0001"
 
@@ -116,6 +122,63 @@ def ranked_rules(rules: DataFrame) -> DataFrame:
     return with_position(txt, order, "rank").withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
+def itemset_counts(baskets: DataFrame, itemsets: list[list[str]], group: str) -> DataFrame:
+    """Rows (itemset, group, count): the baskets of each group that hold all items of a given itemset.
+
+    Itemsets are named by their sorted items. Each task counts its baskets and
+    passes on one row per itemset and group, so the list may hold some
+    thousands of sets; itemsets that no basket holds have no row.
+    """
+    items = pd.Index(sorted({item for s in itemsets for item in s}))
+    columns = {_SEP.join(sorted(s)): items.get_indexer(s) for s in itemsets}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for baskets in filter(len, batches):
+            held = np.zeros((len(baskets), len(items) + 1), bool)  # the last column takes all other items
+            held[np.repeat(np.arange(len(baskets)), baskets["items"].map(len)), items.get_indexer(np.concatenate(baskets["items"].to_numpy()))] = True
+            for name, own in baskets.groupby(group).indices.items():
+                yield pd.DataFrame({"itemset": list(columns), group: name, "count": [int(held[own][:, c].all(axis=1).sum()) for c in columns.values()]})
+
+    counted = baskets.select("items", group).mapInPandas(count, f"itemset string, {group} string, count long")
+    return counted.groupBy("itemset", group).agg(F.sum("count").alias("count")).filter("count > 0")
+
+
+def rule_stability(ranked: DataFrame, baskets: DataFrame, min_support: float, min_confidence: float, min_lift: float) -> DataFrame:
+    """How each ranked rule does in the baskets of half a and of half b (column ``half``) alone.
+
+    Limits are compared as whole numbers. A measure with a zero divisor is
+    null, and the rule then does not hold in that half.
+    """
+    sides = {"whole": F.array_sort(F.concat("antecedent_items", "consequent_items")), "left": F.array_sort("antecedent_items"), "right": F.array_sort("consequent_items")}
+    wanted = ranked.select(F.explode(F.array(*sides.values())).alias("items")).distinct().collect()
+    sizes = {r["half"]: r["count"] for r in baskets.groupBy("half").count().collect()}
+    counts = materialize(itemset_counts(baskets, [r["items"] for r in wanted], "half"))
+    wide = counts.groupBy("itemset").agg(*[F.sum(F.when(F.col("half") == h, F.col("count"))).alias(h) for h in "ab"])
+    out = ranked
+    for side, items in sides.items():
+        named = wide.select(F.col("itemset").alias(f"{side}_key"), *[F.col(h).alias(f"{side}_{h}") for h in "ab"])
+        out = out.withColumn(f"{side}_key", _key(items)).join(F.broadcast(named), f"{side}_key", "left")
+    support, confidence, lift = (Fraction(str(x)) for x in (min_support, min_confidence, min_lift))
+
+    def at_least(value: Column, limit: Fraction, base: Column) -> Column:
+        return value * F.lit(limit.denominator) >= base * F.lit(limit.numerator)
+
+    measures, holds = [], []
+    for h in "ab":
+        whole, left, right = (F.coalesce(F.col(f"{side}_{h}"), F.lit(0)).cast("decimal(38,0)") for side in sides)
+        n = F.lit(sizes.get(h, 0)).cast("decimal(38,0)")
+        ratio = {
+            f"support_{h}": (whole, n),
+            f"confidence_{h}": (whole, left),
+            f"lift_{h}": (whole * n, left * right),
+        }
+        measures += [F.when(below > 0, above.cast("double") / below.cast("double")).alias(name) for name, (above, below) in ratio.items()]
+        met = [(below > 0) & at_least(above, limit, below) for (above, below), limit in zip(ratio.values(), (support, confidence, lift))]
+        holds.append((met[0] & met[1] & met[2]).alias(f"holds_{h}"))
+    out = out.select("rank", "antecedent", "consequent", "lift", *measures, *holds)
+    return out.withColumn("survives", F.col("holds_a") & F.col("holds_b"))
+
+
 def rule_summary(itemsets: DataFrame, rules: DataFrame, min_support: float, min_confidence: float, min_lift: float) -> DataFrame:
     spark = itemsets.sparkSession
     s = itemsets.agg(

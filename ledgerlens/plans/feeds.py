@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import feeds as FD
-from ledgerlens.plans.base import records
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.plans.base import KEY, records
+from ledgerlens.session import checkpoint_dir, materialize
 from ledgerlens.sources.records import RECORD_COLUMNS, read_batches, table_path
 from ledgerlens.streaming import merge as SM
 
@@ -45,3 +45,7 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.late_deliveries(read_batches(spark, data_dir))
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each record has had, to audit corrections; the full images are written beside it."""
+    history = materialize(FD.version_history(records(spark, data_dir), read_batches(spark, data_dir), KEY, RECORD_COLUMNS))
+    return history.select(KEY, "version", "delivery_id", "valid_from", "valid_to", "is_current", "changed")
