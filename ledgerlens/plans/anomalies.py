@@ -21,6 +21,7 @@ from ledgerlens.operators import forest as FO
 from ledgerlens.operators.medcouple import medcouples
 from ledgerlens.operators.validate import with_balance_check
 from ledgerlens.plans.base import KEY, records, with_ratios
+from ledgerlens.plans.results import write_result
 from ledgerlens.session import materialize
 
 RATIOS = list(P.RATIOS)
@@ -156,7 +157,9 @@ def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     df, _ = detector_frame(spark, data_dir)
-    return df.select(KEY, "n_methods", "classification", "evidence")
+    written = write_result(df, data_dir, "classified_records")
+    write_result(report_rows(written).orderBy(*report_order()), data_dir, "flagged_records")
+    return written.select(KEY, "n_methods", "classification", "evidence")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +196,8 @@ def report_rows(classified: DataFrame) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     df, _ = detector_frame(spark, data_dir)
-    rows = report_rows(df).orderBy(*report_order()).limit(top)
+    report = write_result(report_rows(df).orderBy(*report_order()), data_dir, "flagged_records")
+    rows = report.orderBy(*report_order()).limit(top)
     w = Window.orderBy(*report_order())
     return rows.select(
         F.row_number().over(w).cast("int").alias("pos"), KEY, "classification", "n_methods",

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import feeds as FD
 from ledgerlens.plans.base import KEY, records
-from ledgerlens.session import checkpoint_dir, materialize
+from ledgerlens.plans.results import write_result
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.records import RECORD_COLUMNS, read_batches, table_path
 from ledgerlens.streaming import merge as SM
 
 
 def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = FD.upsert(records(spark, data_dir), read_batches(spark, data_dir))
-    return merged.select(*RECORD_COLUMNS, "delivery_id")
+    return write_result(merged.select(*RECORD_COLUMNS, "delivery_id"), data_dir, "merged_records")
 
 
 def state_folder(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -24,7 +25,7 @@ def state_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     root = checkpoint_dir(spark)
     if root is None:
         raise RuntimeError("the streaming merge needs spark.checkpoint.dir (a shared folder) for its state")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(table_path(data_dir, "record_batches").encode()).hexdigest()[:12]
     return os.path.join(os.path.dirname(root.rstrip("/")), "ledgerlens-state", job, tag)
 
 
@@ -47,5 +48,5 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each record has had, to audit corrections; the full images are written beside it."""
-    history = materialize(FD.version_history(records(spark, data_dir), read_batches(spark, data_dir), KEY, RECORD_COLUMNS))
+    history = write_result(FD.version_history(records(spark, data_dir), read_batches(spark, data_dir), KEY, RECORD_COLUMNS), data_dir, "record_history")
     return history.select(KEY, "version", "delivery_id", "valid_from", "valid_to", "is_current", "changed")

@@ -19,6 +19,7 @@ from ledgerlens.operators import rules as RU
 from ledgerlens.operators import segments as SG
 from ledgerlens.plans import anomalies, rule_mining, runs, segmentation
 from ledgerlens.plans.base import KEY
+from ledgerlens.plans.results import write_result
 
 
 def _segments_and_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,7 @@ def guarded_attach(spark: SparkSession, data_dir: str, min_agreement: float = 0.
     the key: both key sets must match and transaction_type must agree on at
     least ``min_agreement`` of the records.
     """
-    out = os.path.join(runs.results_folder(spark, data_dir), "preprocess")
-    if not runs._done(spark, out):
-        runs.run_preprocessing(spark, data_dir, out)
+    out = runs.phase_folder(spark, data_dir, "preprocess")
     numeric = spark.read.parquet(os.path.join(out, "features"))
     cats = spark.read.parquet(os.path.join(out, "categories"))
     return attach_if_same(numeric, cats, min_agreement)
@@ -89,13 +88,11 @@ def attach_if_same(numeric: DataFrame, cats: DataFrame, min_agreement: float = 0
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write every dashboard table from the written phase outputs; returns an index of them."""
-    root = runs.results_folder(spark, data_dir)
-    runs.full_run(spark, data_dir, root)
-    seg = spark.read.parquet(os.path.join(root, "segmentation", "segments"))
-    rules = spark.read.parquet(os.path.join(root, "rule_mining", "rules_all"))
-    final = spark.read.parquet(os.path.join(root, "anomaly", "final"))
+    done = {phase: runs.phase_folder(spark, data_dir, phase) for phase in runs.PHASES}
+    seg = spark.read.parquet(os.path.join(done["segmentation"], "segments"))
+    rules = spark.read.parquet(os.path.join(done["rule_mining"], "rules_all"))
+    final = spark.read.parquet(os.path.join(done["anomaly"], "final"))
     joined = seg.select(KEY, "kmeans_cluster", "segment").join(final, KEY)
-    out = os.path.join(root, "reports")
     tables = {
         "kpis": joined.agg(
             F.count("*").alias("records"), F.countDistinct("segment").alias("segments"),
@@ -104,8 +101,10 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ).withColumn("rules", F.lit(rules.count())),
         "segment_sizes": SG.segment_sizes(joined, "kmeans", "kmeans_cluster"),
         "segment_ratio_medians": SG.segment_ratio_medians(joined, "kmeans", "kmeans_cluster"),
-        "feature_structure": feature_structure_from(spark.read.parquet(os.path.join(root, "preprocess", "scaler_advice"))),
+        "feature_structure": feature_structure_from(spark.read.parquet(os.path.join(done["preprocess"], "scaler_advice"))),
         "rules_by_lift": rules.orderBy("rank"),
+        "segment_composition": SG.composition(seg, "kmeans_cluster"),
+        "lift_range": rules.agg(F.min("lift").alias("lowest"), F.max("lift").alias("highest")),
         "class_breakdown": AN.class_breakdown(final),
         "class_by_segment": joined.groupBy("segment", "classification").agg(F.count("*").cast("long").alias("records")),
         "rule_edges": RU.rule_edges(rules.withColumn("antecedent_items", F.split("antecedent", ", ")).withColumn("consequent_items", F.split("consequent", ", "))),
@@ -113,8 +112,8 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     index = []
     for name, df in tables.items():
-        path = runs._write(df, out, name)
-        index.append((name, spark.read.parquet(path).count(), path))
+        written = write_result(df, data_dir, f"report_{name}")
+        index.append((name, written.count(), written.inputFiles()[0].rpartition("/")[0]))
     return spark.createDataFrame(index, "table string, rows bigint, path string")
 
 

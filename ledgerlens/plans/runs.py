@@ -1,14 +1,12 @@
 """Phase runs: each phase reads its inputs, writes its tables, and returns its main table.
 
-Outputs go to ``<results>/<phase>/<table>``. A phase is done when its
-``_DONE`` marker exists; ``full_run`` skips finished phases, so a stopped run
-resumes from the last written phase output. The results folder defaults to a
-stable folder under the shared checkpoint folder, keyed by the data folder.
+Each run of a phase writes its tables to a new folder and is logged once it is
+complete. ``full_run`` skips phases that are complete for the record table as
+it is now, so a stopped run resumes after the last complete phase.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +21,19 @@ from ledgerlens.operators import segments as SG
 from ledgerlens.operators import validate as VA
 from ledgerlens.plans import anomalies, rule_mining, segmentation
 from ledgerlens.plans.base import KEY, prepared
-from ledgerlens.session import checkpoint_dir, path_exists
+from ledgerlens.plans.results import finished_phase, results_folder, run_phase
+from ledgerlens.session import path_exists
 from ledgerlens.sources.records import RECORD_SCHEMA, table_path
 
 CATEGORICAL_COLUMNS = [s.output for s in P.BIN_SPECS] + list(P.NATIVE_CATEGORIES)
 
 
-def results_folder(spark: SparkSession, data_dir: str) -> str:
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("phase runs need spark.checkpoint.dir (a shared folder) or an explicit results folder")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(os.path.dirname(root.rstrip("/")), "ledgerlens-results", tag)
-
-
 def _write(df: DataFrame, folder: str, name: str) -> str:
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
-def _done(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, os.path.join(folder, "_DONE"))
-
-
-def _mark(spark: SparkSession, folder: str) -> None:
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "_DONE"))
-
-
 # --------------------------------------------------------------------------- phase one
 
 def run_preprocessing(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -68,13 +51,11 @@ def run_preprocessing(spark: SparkSession, data_dir: str, out: str) -> DataFrame
     categorical = feats.select(KEY, *CATEGORICAL_COLUMNS)
     _write(numeric, out, "features")
     _write(categorical, out, "categories")
-    _mark(spark, out)
     return spark.read.parquet(os.path.join(out, "features"))
 
 
 def preprocess_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(results_folder(spark, data_dir), "preprocess")
-    return run_preprocessing(spark, data_dir, out).select(*P.FEATURE_TABLE_COLUMNS)
+    return run_and_read(spark, data_dir, "preprocess").select(*P.FEATURE_TABLE_COLUMNS)
 
 
 # --------------------------------------------------------------------------- phase two
@@ -121,13 +102,11 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
         ("eps", "dbscan", eps),
     ]
     _write(spark.createDataFrame(metrics, "metric string, param string, value double"), out, "metrics")
-    _mark(spark, out)
     return spark.read.parquet(os.path.join(out, "segments"))
 
 
 def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(results_folder(spark, data_dir), "segmentation")
-    return run_segmentation(spark, data_dir, out)
+    return run_and_read(spark, data_dir, "segmentation")
 
 
 # --------------------------------------------------------------------------- phase three
@@ -139,13 +118,11 @@ def run_rule_mining(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     _write(table, out, "rules_all")
     _write(table.where(F.col("rank") <= 20), out, "rules_top")
     _write(RU.rule_summary(m.itemsets_at(s), m.rules_at(s), s, m.min_confidence, m.min_lift), out, "summary")
-    _mark(spark, out)
     return spark.read.parquet(os.path.join(out, "rules_all"))
 
 
 def rule_mining_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(results_folder(spark, data_dir), "rule_mining")
-    return run_rule_mining(spark, data_dir, out)
+    return run_and_read(spark, data_dir, "rule_mining")
 
 
 # --------------------------------------------------------------------------- phase four
@@ -161,43 +138,85 @@ def run_anomaly(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Six detectors, votes and classes; writes the full table, the report and the comparisons."""
     df, cuts = anomalies.detector_frame(spark, data_dir)
     _write(df.select(*FINAL_COLUMNS), out, "final")
-    _write(anomalies.report_rows(df).drop("if_score").withColumnRenamed("if_score_3", "if_score"), out, "report")
+    _write(anomalies.report_rows(df).orderBy(*anomalies.report_order()).drop("if_score").withColumnRenamed("if_score_3", "if_score"), out, "report")
     _write(AN.variant_comparison(df), out, "variant_comparison")
     _write(AN.label_validation(df), out, "label_validation")
-    _mark(spark, out)
     return spark.read.parquet(os.path.join(out, "final"))
 
 
 def anomaly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = os.path.join(results_folder(spark, data_dir), "anomaly")
-    return run_anomaly(spark, data_dir, out)
+    return run_and_read(spark, data_dir, "anomaly")
 
 
 # --------------------------------------------------------------------------- all phases
 
-PHASES = (
-    ("preprocess", run_preprocessing),
-    ("segmentation", run_segmentation),
-    ("rule_mining", run_rule_mining),
-    ("anomaly", run_anomaly),
-)
+#: Each phase's job and main table, in order.
+PHASES = {
+    "preprocess": (run_preprocessing, "features"),
+    "segmentation": (run_segmentation, "segments"),
+    "rule_mining": (run_rule_mining, "rules_all"),
+    "anomaly": (run_anomaly, "final"),
+}
+
+
+def run_and_read(spark: SparkSession, data_dir: str, phase: str) -> DataFrame:
+    """Run one phase anew and return its main table."""
+    job, main = PHASES[phase]
+    return spark.read.parquet(os.path.join(run_phase(spark, data_dir, results_folder(spark, data_dir), phase, job), main))
+
+
+def phase_folder(spark: SparkSession, data_dir: str, phase: str, results: str | None = None) -> str:
+    """The folder of a phase's latest complete run; runs the phase if there is none."""
+    root = results or results_folder(spark, data_dir)
+    return finished_phase(spark, root, phase) or run_phase(spark, data_dir, root, phase, PHASES[phase][0])
 
 
 def full_run(spark: SparkSession, data_dir: str, results: str | None = None, restart: bool = False) -> DataFrame:
-    """Run the four phases in order, skipping phases whose outputs are already complete.
+    """Run the four phases in order; those already complete are skipped unless ``restart`` is set.
 
     Returns one row per phase: whether it ran now or was resumed from its
-    written output, and the rows of its main table.
+    written output, the rows of its main table, and its folder.
     """
     root = results or results_folder(spark, data_dir)
     rows = []
-    for name, job in PHASES:
-        folder = os.path.join(root, name)
-        if _done(spark, folder) and not restart:
-            main = {"preprocess": "features", "segmentation": "segments", "rule_mining": "rules_all", "anomaly": "final"}[name]
-            n = spark.read.parquet(os.path.join(folder, main)).count()
-            rows.append((name, "resumed", n, folder))
-            continue
-        n = job(spark, data_dir, folder).count()
-        rows.append((name, "ran", n, folder))
+    for phase, (job, main) in PHASES.items():
+        folder = None if restart else finished_phase(spark, root, phase)
+        status = "resumed" if folder else "ran"
+        folder = folder or run_phase(spark, data_dir, root, phase, job)
+        rows.append((phase, status, spark.read.parquet(os.path.join(folder, main)).count(), folder))
     return spark.createDataFrame(rows, "phase string, status string, rows bigint, output string")
+
+
+# --------------------------------------------------------------------------- reading results
+
+def load_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The written rules: all of them, else the top rules, else none; ``source`` says which."""
+    for source in ("all", "top"):
+        path = os.path.join(folder, f"rules_{source}")
+        if path_exists(spark, path):
+            return spark.read.parquet(path).withColumn("source", F.lit(source))
+    return spark.createDataFrame([], "rank int, antecedent string, consequent string, support double, confidence double, lift double, source string")
+
+
+def load_records(spark: SparkSession, segmentation_folder: str, anomaly_folder: str) -> DataFrame:
+    """The final record table with its cluster labels; density and Ward labels are text, for use as categories."""
+    paths = os.path.join(anomaly_folder, "final"), os.path.join(segmentation_folder, "segments")
+    for path in paths:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"the final record table is missing: {path}")
+    final, segments = (spark.read.parquet(path) for path in paths)
+    labels = [F.col(c).cast("string").alias(c) for c in ("dbscan_cluster", "ward_cluster")]
+    return final.join(segments.select(KEY, "kmeans_cluster", "segment", *labels), KEY, "left")
+
+
+def result_scan(spark: SparkSession, data_dir: str, results: str | None = None) -> DataFrame:
+    """The written rules for reports, once the final record table is known to be there.
+
+    Without ``results``, phases that have no complete run yet are run first.
+    """
+    if results is None:
+        folders = {phase: phase_folder(spark, data_dir, phase) for phase in PHASES}
+    else:
+        folders = {phase: finished_phase(spark, results, phase) or os.path.join(results, phase) for phase in PHASES}
+    load_records(spark, folders["segmentation"], folders["anomaly"])
+    return load_rules(spark, folders["rule_mining"])

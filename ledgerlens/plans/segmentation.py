@@ -16,6 +16,7 @@ from ledgerlens.operators import kmeans as KM
 from ledgerlens.operators import segments as SG
 from ledgerlens.operators.silhouette import silhouettes
 from ledgerlens.plans.base import KEY, cleaned, with_ratios
+from ledgerlens.plans.results import write_result
 from ledgerlens.session import materialize
 
 Z = [f"z_{r}" for r in P.RATIOS]
@@ -74,7 +75,11 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11)) -> DataFrame:
 
 
 def segment_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SG.segment_names(labelled(spark, data_dir))
+    """The name of each cluster; the records with their cluster and its name are written beside it."""
+    lab = labelled(spark, data_dir)
+    names = materialize(SG.segment_names(lab))
+    write_result(lab.join(F.broadcast(names), "cluster"), data_dir, "labelled_records")
+    return names
 
 
 def named(spark: SparkSession, data_dir: str) -> DataFrame:
