@@ -1,13 +1,13 @@
 """Exact mean silhouette with plain Euclidean distance, for one or many labellings at once.
 
 Silhouette needs, for every point, its summed distance to every cluster. The
-points are hashed into B blocks and every (query block, reference block)
-pair becomes one group: each point travels to B groups as a query and B
-groups as a reference (2 B n rows shuffled), and each group computes a
-block-sized distance matrix with NumPy and returns per-point, per-cluster
-sums. No pair of points is ever written as a row. Work is quadratic by
-definition of the measure; the blocks spread it evenly over all tasks
-whatever the cluster sizes.
+points are hashed into small query blocks and larger reference blocks, and
+every pair of blocks becomes one group, which returns one row of sums for each
+of its query points. A second grouping adds up the rows of a point. No pair of
+points is ever written as a row. Labellings share each pass over the blocks:
+the squared differences of a column are computed once for all feature sets
+that use it. Work is quadratic by definition of the measure; the blocks spread
+it evenly over all tasks whatever the cluster sizes.
 """
 
 from __future__ import annotations
@@ -15,102 +15,116 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 2000
+QUERY_ROWS = 1000
+REFERENCE_ROWS = 10_000
+#: Labellings that share one pass; it bounds the sums that travel at a time.
+LABELLINGS = 64
+#: Rows of a distance matrix and its columns, so that it stays in the processor's cache.
+TILE = (64, 512)
 
 
-def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[str, tuple], sample: int | None = None,
-                seed: int = 42) -> dict[str, tuple]:
-    """Mean silhouette per labelling.
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    values = np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in table[column].chunks])
+    return values.reshape(table.num_rows, -1)
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], pa.array(values.ravel()))
+
+
+def _distance_sums(xq: np.ndarray, xr: np.ndarray, members: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """Per feature set: distances of the rows of ``xq`` to those of ``xr``, summed by the 0/1 columns of its matrix."""
+    out = {f: np.zeros((len(xq), m.shape[1])) for f, m in members.items()}
+    for i in range(0, len(xq), TILE[0]):
+        for j in range(0, len(xr), TILE[1]):
+            q, r = xq[i : i + TILE[0]], xr[j : j + TILE[1]]
+            squares = {c: np.subtract.outer(q[:, c], r[:, c]) ** 2 for c in set().union(*members)}
+            for f, m in members.items():
+                d = np.zeros((len(q), len(r)))
+                for c in f:
+                    d += squares[c]
+                out[f][i : i + TILE[0]] += np.sqrt(d, out=d) @ m[j : j + TILE[1]]
+    return out
+
+
+def silhouettes(points: DataFrame, key: str, cols: list[str], labellings: dict[str, tuple]) -> dict[str, tuple]:
+    """Mean silhouette per labelling, over every point.
 
     ``labellings`` maps a label column of ``points`` to the indices of the
     columns of ``cols`` its distances use. Label -1 (noise) is left out.
-    With ``sample``, about that many points, chosen by a seeded hash of the
-    key, are scored against all rows (an estimate of the mean); otherwise
-    every point is scored. Returns {label column: (silhouette or None,
-    points kept, clusters)}.
+    Returns {label column: (silhouette or None, points kept, clusters)}.
     """
+    n = points.count()
     names = list(labellings)
-    df = points.select(key, *cols, *names)
-    n = df.count()
-    blocks = max(1, math.ceil(n / BLOCK_ROWS))
-    sizes = {}
-    for name in names:
-        rows = df.where(F.col(name) != -1).groupBy(name).agg(F.count("*").alias("n")).collect()
-        sizes[name] = {int(r[name]): int(r["n"]) for r in rows}
-    tagged = df.withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int"))
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    scored = tagged
-    if sample is not None and n > sample:
-        cut = int(sample / n * 1_000_000_000)
-        scored = tagged.where(F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000_000)) < F.lit(cut))
-    queries = scored.select("*", F.explode(all_blocks).alias("_r")).withColumnRenamed("_b", "_q")
-    refs = tagged.select("*", F.explode(all_blocks).alias("_q")).withColumnRenamed("_b", "_r")
-    label_ids = {name: sorted(sizes[name]) for name in names}
-
-    def sums(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if qdf.empty or rdf.empty:
-            return pd.DataFrame({"k": [], "model": [], "cluster": [], "s": []}).astype({"k": "int64", "model": "int32", "cluster": "int32", "s": "float64"})
-        xq = qdf[cols].to_numpy(dtype=float)
-        xr = rdf[cols].to_numpy(dtype=float)
-        kq = qdf[key].to_numpy()
-        for mi, name in enumerate(names):
-            f = list(labellings[name])
-            lq = qdf[name].to_numpy()
-            lr = rdf[name].to_numpy()
-            qi = np.nonzero(lq != -1)[0]
-            ri = np.nonzero(lr != -1)[0]
-            if len(qi) == 0 or len(ri) == 0:
-                continue
-            a = xq[qi][:, f]
-            b = xr[ri][:, f]
-            d = np.sqrt(np.maximum(((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T), 0.0))
-            ids = label_ids[name]
-            onehot = (lr[ri][:, None] == np.array(ids)[None, :]).astype(float)
-            s = d @ onehot
-            for ci, c in enumerate(ids):
-                out.append(pd.DataFrame({"k": kq[qi], "model": mi, "cluster": c, "s": s[:, ci]}))
-        if not out:
-            return pd.DataFrame({"k": [], "model": [], "cluster": [], "s": []}).astype({"k": "int64", "model": "int32", "cluster": "int32", "s": "float64"})
-        return pd.concat(out, ignore_index=True)
-
-    per_point = (
-        queries.groupBy("_q", "_r")
-        .cogroup(refs.groupBy("_q", "_r"))
-        .applyInPandas(sums, "k long, model int, cluster int, s double")
-        .groupBy("k", "model", "cluster")
-        .agg(F.sum("s").alias("s"))
-    )
-    own = df.select(
-        F.col(key).alias("k"),
-        F.explode(F.array(*[F.struct(F.lit(i).alias("model"), F.col(nm).alias("own")) for i, nm in enumerate(names)])).alias("o"),
-    ).select("k", "o.model", "o.own").where(F.col("own") != -1)
-    size_rows = [(i, c, sz) for i, nm in enumerate(names) for c, sz in sizes[nm].items()]
-    size_df = points.sparkSession.createDataFrame(size_rows, "model int, cluster int, size long")
-    joined = per_point.join(own, ["k", "model"]).join(F.broadcast(size_df), ["model", "cluster"])
-    mean_d = F.when(
-        F.col("cluster") == F.col("own"),
-        F.when(F.col("size") > 1, F.col("s") / (F.col("size") - 1)),
-    ).otherwise(F.col("s") / F.col("size"))
-    per = joined.groupBy("k", "model").agg(
-        F.max(F.when(F.col("cluster") == F.col("own"), mean_d)).alias("a"),
-        F.min(F.when(F.col("cluster") != F.col("own"), mean_d)).alias("b"),
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("size"))).alias("own_size"),
-    )
-    s_val = F.when(
-        (F.col("own_size") > 1) & (F.greatest("a", "b") > 0),
-        (F.col("b") - F.col("a")) / F.greatest("a", "b"),
-    ).otherwise(F.lit(0.0))
-    res = per.groupBy("model").agg(F.avg(s_val).alias("sil"), F.count("*").alias("pts")).collect()
-    by_model = {r["model"]: (r["sil"], r["pts"]) for r in res}
     out = {}
-    for i, nm in enumerate(names):
-        clusters = len(sizes[nm])
-        pts = by_model.get(i, (None, 0))[1] if sample is not None else sum(sizes[nm].values())
-        sil = by_model.get(i, (None, 0))[0] if clusters >= 2 else None
-        out[nm] = (sil, pts, clusters)
+    for low in range(0, len(names), LABELLINGS):
+        part = {name: tuple(labellings[name]) for name in names[low : low + LABELLINGS]}
+        out |= _one_pass(points, key, cols, part, n)
     return out
+
+
+def _one_pass(points: DataFrame, key: str, cols: list[str], labellings: dict[str, tuple], n: int) -> dict[str, tuple]:
+    names, features = list(labellings), list(labellings.values())
+    df = points.select(
+        F.col(key).cast("long").alias("k"),
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
+        F.array(*[F.coalesce(F.col(c).cast("int"), F.lit(-1)) for c in names]).alias("labels"),
+    )
+    sizes: list[dict[int, int]] = [{} for _ in names]
+    for r in df.select(F.posexplode("labels").alias("model", "cluster")).where("cluster <> -1").groupBy("model", "cluster").count().collect():
+        sizes[r["model"]][r["cluster"]] = r["count"]
+    ids = [np.array(sorted(s), dtype=np.int32) for s in sizes]
+    counts = [np.array([s[c] for c in sorted(s)], dtype=float) for s in sizes]
+    ends = np.cumsum([len(x) for x in ids])
+    spans = [slice(int(end) - len(x), int(end)) for end, x in zip(ends, ids, strict=True)]
+    sharing = {f: [m for m, other in enumerate(features) if other == f] for f in dict.fromkeys(features)}
+
+    def sums(queries: pa.Table, references: pa.Table) -> pa.Table:
+        if not queries.num_rows or not references.num_rows:
+            return pa.table({"k": pa.array([], pa.int64()), "labels": pa.array([], pa.list_(pa.int32())), "sums": pa.array([], pa.list_(pa.float64()))})
+        labels = _matrix(references, "other_labels")
+        members = {f: np.hstack([labels[:, m, None] == ids[m] for m in models]).astype(float) for f, models in sharing.items()}
+        found = _distance_sums(_matrix(queries, "x"), _matrix(references, "other"), members)
+        total = np.zeros((queries.num_rows, int(ends[-1])))
+        for f, models in sharing.items():
+            total[:, np.concatenate([np.arange(spans[m].start, spans[m].stop) for m in models])] = found[f]
+        return pa.table({"k": queries["k"], "labels": _lists(_matrix(queries, "labels")), "sums": _lists(total)})
+
+    def scores(table: pa.Table) -> pa.Table:
+        keys = table["k"].to_numpy()
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        total = np.add.reduceat(_matrix(table, "sums")[order], starts)
+        labels = _matrix(table, "labels")[order][starts]
+        rows = []
+        for m, (clusters, size, span) in enumerate(zip(ids, counts, spans, strict=True)):
+            kept = labels[:, m] != -1
+            if len(clusters) < 2 or not kept.any():
+                continue
+            own = labels[kept, m, None] == clusters
+            s, own_size = total[kept, span], own @ size
+            a = (s * own).sum(axis=1) / np.maximum(own_size - 1, 1)
+            b = np.where(own, np.inf, s / size).min(axis=1)
+            most = np.maximum(a, b)
+            rows.append((m, float(np.where((own_size > 1) & (most > 0), (b - a) / np.where(most > 0, most, 1), 0.0).sum())))
+        return pa.table({"model": pa.array([r[0] for r in rows], pa.int32()), "s": pa.array([r[1] for r in rows], pa.float64())})
+
+    query_blocks, reference_blocks = math.ceil(n / QUERY_ROWS) or 1, math.ceil(n / REFERENCE_ROWS) or 1
+
+    def block(blocks: int, seed: int):
+        return F.pmod(F.xxhash64("k", F.lit(seed)), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    queries = df.select("*", block(query_blocks, 1).alias("q"), every(reference_blocks).alias("r"))
+    references = df.select(F.col("x").alias("other"), F.col("labels").alias("other_labels"), every(query_blocks).alias("q"), block(reference_blocks, 2).alias("r"))
+    partial = queries.groupBy("q", "r").cogroup(references.groupBy("q", "r")).applyInArrow(sums, "k long, labels array<int>, sums array<double>")
+    per_part = partial.groupBy(block(query_blocks * reference_blocks, 3)).applyInArrow(scores, "model int, s double")
+    total = {r["model"]: r["s"] for r in per_part.groupBy("model").agg(F.sum("s").alias("s")).collect()}
+    kept = [sum(s.values()) for s in sizes]
+    return {name: (total[m] / kept[m] if m in total else None, kept[m], len(ids[m])) for m, name in enumerate(names)}
