@@ -1,13 +1,11 @@
 """Agglomerative (Ward, complete, average) clustering.
 
-Exact agglomeration is quadratic in the points, so the whole table is first
-summarised by Spark into weighted micro-clusters (a BIRCH-style summary): the
-distinct point locations when there are few enough of them, which keeps Ward
-exact (merging equal points costs nothing), or else the cells of a grid whose
-side is doubled until at most ``max_groups`` cells hold points. Only that
-bounded summary is agglomerated, by the nearest-neighbour chain algorithm,
-and the resulting labels are joined back to every record by a broadcast of
-the bounded cell table.
+Ward clustering of a whole table starts from its distinct locations, weighted
+by their records (merging equal points costs nothing). Every round finds each
+cluster's nearest neighbour in blocks and merges all pairs that are nearest to
+each other. Such pairs stay nearest whatever else merges, so the tree is the
+one that merging pair by pair gives. Once few clusters are left, the
+nearest-neighbour chain algorithm merges them on the driver.
 
 For linkage trees over a seeded sample the same chain algorithm runs on the
 sample's distance matrix with the Lance-Williams updates.
@@ -15,37 +13,87 @@ sample's distance matrix with the Lance-Williams updates.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINKAGES = ("ward", "complete", "average")
-
+from ledgerlens.session import materialize
 
-def micro_clusters(points: DataFrame, cols: list[str], max_groups: int = 8000) -> tuple[DataFrame, DataFrame, bool]:
-    """Summarise ``points`` into at most ``max_groups`` weighted groups.
-
-    Returns (groups with columns g, n and the centroid columns; the points
-    with their group id g; whether each group is one distinct location).
+LINKAGES = ("ward", "complete", "average")
+QUERY_ROWS = 4000
+REFERENCE_ROWS = 10_000
+#: So many clusters are merged on the driver.
+FEW_CLUSTERS = 1000
+
+
+def _nearest(clusters: DataFrame, cols: list[str], m: int) -> DataFrame:
+    """For each of the ``m`` clusters (id, n, centre) the pair with its nearest one by Ward
+    distance: height, a and b with a < b. Equal heights are ordered by a and b."""
+    query_blocks, reference_blocks = math.ceil(m / QUERY_ROWS), math.ceil(m / REFERENCE_ROWS)
+
+    def nearest(queries: pa.Table, references: pa.Table) -> pa.Table:
+        found = []
+        if queries.num_rows and references.num_rows:
+            ids, w, *x = (queries[c].to_numpy() for c in ("id", "n", *cols))
+            order = np.argsort(references["other_id"].to_numpy())
+            other, v, *y = (references[f"other_{c}"].to_numpy()[order] for c in ("id", "n", *cols))
+            own = np.minimum(np.searchsorted(other, ids), len(other) - 1)
+            for low in range(0, len(ids), 16):
+                part = slice(low, low + 16)
+                d = sum(np.subtract.outer(p[part], q) ** 2 for p, q in zip(x, y, strict=True))
+                d *= 2.0 * np.multiply.outer(w[part], v) / np.add.outer(w[part], v)
+                same = np.flatnonzero(other[own[part]] == ids[part])
+                d[same, own[part][same]] = np.inf
+                best = d.argmin(axis=1)
+                height = np.sqrt(d[np.arange(len(d)), best])
+                kept = np.isfinite(height)
+                found.append((ids[part][kept], height[kept], other[best][kept]))
+        i, h, o = (np.concatenate(z) for z in zip(*found, strict=True)) if found else (np.array([], np.int64), np.array([]), np.array([], np.int64))
+        return pa.table({"id": i, "height": h, "a": np.minimum(i, o), "b": np.maximum(i, o)})
+
+    def block(blocks: int, seed: int):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    queries = clusters.select("id", "n", *cols, block(query_blocks, 1).alias("q"), every(reference_blocks).alias("r"))
+    references = clusters.select(*[F.col(c).alias(f"other_{c}") for c in ("id", "n", *cols)], every(query_blocks).alias("q"), block(reference_blocks, 2).alias("r"))
+    found = queries.groupBy("q", "r").cogroup(references.groupBy("q", "r")).applyInArrow(nearest, "id long, height double, a long, b long")
+    return found.groupBy("id").agg(F.min(F.struct("height", "a", "b")).alias("pair")).select("pair.*")
+
+
+def ward_labels(points: DataFrame, key: str, cols: list[str], k: int) -> DataFrame:
+    """``points`` with the column ``cluster``: the ``k`` Ward clusters of all rows (arbitrary numbers).
+
+    The k - 1 highest merges of the tree are those that the cut undoes. A round
+    therefore leaves its k - 1 highest pairs for later, so that none of the
+    merges it makes is among them; the lowest pair of all never is.
     """
-    n_locs = points.select(*cols).distinct().count()
-    if n_locs <= max_groups:
-        keyed = points.withColumn("g", F.xxhash64(*[F.col(c) for c in cols]))
-        exact = True
-    else:
-        stats = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-        span = max(stats[f"hi{i}"] - stats[f"lo{i}"] for i in range(len(cols))) or 1.0
-        side = span / max(max_groups ** (1.0 / len(cols)), 1.0)
-        while True:
-            cell = F.xxhash64(*[F.floor(F.col(c) / F.lit(side)) for c in cols])
-            if points.select(cell.alias("g")).distinct().count() <= max_groups:
-                break
-            side *= 2.0
-        keyed = points.withColumn("g", cell)
-        exact = False
-    groups = keyed.groupBy("g").agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols])
-    return groups, keyed, exact
+    at = [F.col(c).cast("double").alias(c) for c in cols]
+    locations = points.select(key, *at).groupBy(*cols).agg(F.xxhash64(F.min(F.col(key).cast("long"))).alias("id"), F.count("*").cast("double").alias("n"))
+    clusters = materialize(locations)
+    members = clusters.select("id", *cols)
+    while (m := clusters.count()) > max(FEW_CLUSTERS, k):
+        pairs = materialize(_nearest(clusters, cols, m).groupBy("height", "a", "b").count().where("count = 2").drop("count"))
+        lowest = pairs.orderBy("height", "a").first()["a"]
+        later = [r["a"] for r in pairs.orderBy(F.desc("height"), "a").limit(k - 1).collect() if r["a"] != lowest]
+        merged = pairs.where(~F.col("a").isin(later)).select(F.col("b").alias("id"), F.col("a").alias("into"))
+
+        def moved(table: DataFrame, merged: DataFrame = merged) -> DataFrame:
+            return table.join(merged, "id", "left").withColumn("id", F.coalesce("into", "id")).drop("into")
+
+        centre = [(F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(c) for c in cols]
+        clusters = materialize(moved(clusters).groupBy("id").agg(F.sum("n").alias("n"), *centre))
+        members = materialize(moved(members))
+    labels = points.sparkSession.createDataFrame(_few_labels(clusters.toPandas(), cols, k), "id long, cluster long")
+    located = members.join(F.broadcast(labels), "id").select("cluster", *[F.col(c).alias(f"_{c}") for c in cols])
+    same = [F.col(c).cast("double") == F.col(f"_{c}") for c in cols]
+    return points.join(located, same).drop(*[f"_{c}" for c in cols])
 
 
 def ward_chain(centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -222,12 +270,11 @@ def seeded_sample(points: DataFrame, key: str, size: int, seed: int) -> DataFram
     return points.withColumn("_h", F.xxhash64(F.col(key), F.lit(seed))).orderBy("_h", key).limit(size).drop("_h")
 
 
-def ward_labels_for(groups_pdf: pd.DataFrame, cols: list[str], k: int) -> pd.DataFrame:
-    """Ward labels (arbitrary numbers) of the micro-cluster table."""
-    m = len(groups_pdf)
-    if m == 0:
-        return pd.DataFrame({"g": pd.Series([], dtype="int64"), "cluster": pd.Series([], dtype="int64")})
-    if m <= k:
-        return pd.DataFrame({"g": groups_pdf["g"].to_numpy(), "cluster": np.arange(m)})
-    tree = ward_chain(groups_pdf[cols].to_numpy(float), groups_pdf["n"].to_numpy(float))
-    return pd.DataFrame({"g": groups_pdf["g"].to_numpy(), "cluster": cut_tree(tree, m, k)})
+def _few_labels(clusters: pd.DataFrame, cols: list[str], k: int) -> pd.DataFrame:
+    """Ward labels (arbitrary numbers) of a small table of weighted clusters."""
+    m = len(clusters)
+    labels = np.arange(m)
+    if m > k:
+        clusters = clusters.sort_values("id")
+        labels = cut_tree(ward_chain(clusters[cols].to_numpy(float), clusters["n"].to_numpy(float)), m, k)
+    return pd.DataFrame({"id": clusters["id"].to_numpy(), "cluster": labels})

@@ -20,24 +20,15 @@ SAMPLE_SIZE = 1000
 
 
 def ward_frame(spark: SparkSession, data_dir: str, k: int = P.KMEANS_K) -> DataFrame:
-    """Points with their Ward cluster (numbered by size, largest first) and whether Ward was exact.
-
-    The micro-cluster table is bounded by ``AG.micro_clusters``' group limit,
-    so collecting it and broadcasting its labels back is safe at any scale.
-    """
-    pts = points_frame(spark, data_dir)
-    groups, keyed, exact = AG.micro_clusters(pts, Z)
-    labels = AG.ward_labels_for(groups.toPandas(), Z, k)
-    table = spark.createDataFrame(labels, "g long, cluster long")
-    lab = keyed.join(F.broadcast(table), "g").drop("g").withColumn("cluster", F.col("cluster").cast("int"))
-    lab = KM.relabel_by_size(lab, "cluster", KEY).withColumn("exact", F.lit(exact))
-    return materialize(lab)
+    """Points with their Ward cluster, numbered by size, largest first."""
+    lab = materialize(AG.ward_labels(points_frame(spark, data_dir), KEY, Z, k))
+    return materialize(KM.relabel_by_size(lab, "cluster", KEY))
 
 
 def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = ward_frame(spark, data_dir)
     sizes = lab.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    return lab.join(F.broadcast(sizes), "cluster").select(KEY, "cluster", F.col("cluster_size").cast("long"), "exact")
+    return lab.join(F.broadcast(sizes), "cluster").select(KEY, "cluster", F.col("cluster_size").cast("long"))
 
 
 def _sample(spark: SparkSession, data_dir: str) -> np.ndarray:

@@ -74,7 +74,7 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     chosen = spark.read.parquet(os.path.join(out, "eps_search")).where(F.col("chosen")).first()
     eps = float(chosen["eps"]) if chosen else float(P.EPS_GRID[0])
     db = dens.labels(eps).select(KEY, F.col("cluster").alias("dbscan_cluster"), "is_noise")
-    wd = hierarchy.ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias("ward_cluster"), F.col("exact").alias("ward_exact"))
+    wd = hierarchy.ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias("ward_cluster"))
     seg = lab.join(F.broadcast(names), "cluster").join(db, KEY).join(wd, KEY)
     _write(seg.select(KEY, F.col("cluster").alias("kmeans_cluster"), "segment", "dbscan_cluster", "is_noise", "ward_cluster",
                       *segmentation.Z, *P.RATIOS, *segmentation.CONTEXT, *P.SEGMENT_CATEGORIES), out, "segments")

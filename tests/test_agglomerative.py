@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.operators import agglomerative as AG
+from ledgerlens.plans import hierarchy
 
 
 def brute_heights(points: np.ndarray, method: str) -> list[float]:
@@ -69,3 +70,29 @@ def test_cophenetic_correlation_in_range():
     for m in AG.LINKAGES:
         c = AG.cophenetic_correlation(pts, AG.linkage_tree(pts, m))
         assert 0.5 < c <= 1.0
+
+
+def same_groups(a, b) -> bool:
+    return len(set(zip(a, b, strict=True))) == len(set(a)) == len(set(b))
+
+
+def test_ward_is_exact_above_8000_locations(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    pts = np.concatenate([rng.normal(0, 1, (4000, 3)), rng.normal(1.5, 1, (4500, 3))])
+    z = hierarchy.Z
+    table = spark.createDataFrame([(k, *map(float, p)) for k, p in enumerate(pts)], ", ".join([f"{hierarchy.KEY} long", *[f"{c} double" for c in z]]))
+    monkeypatch.setattr(hierarchy, "points_frame", lambda *_: table)
+    found = hierarchy.ward_frame(spark, "").orderBy(hierarchy.KEY).toPandas()["cluster"]
+    assert same_groups(found, AG.cut_tree(AG.ward_chain(pts, np.ones(len(pts))), len(pts), 3))
+
+
+@pytest.mark.parametrize("k", [1, 3, 5])
+def test_ward_rounds_keep_high_merges_for_the_cut(spark, monkeypatch, k):
+    """Two far points are nearest to each other from the start, but the cut parts them."""
+    for name, value in (("QUERY_ROWS", 70), ("REFERENCE_ROWS", 90), ("FEW_CLUSTERS", 8)):
+        monkeypatch.setattr(AG, name, value)
+    pts = np.concatenate([np.random.default_rng(7).normal(0, 1, (200, 2)), [[1000.0, 0], [1000, 600]]])
+    pts = np.concatenate([pts, pts[:30]])
+    table = spark.createDataFrame([(k, *map(float, p)) for k, p in enumerate(pts)], "id_ long, x double, y double")
+    found = AG.ward_labels(table, "id_", ["x", "y"], k).orderBy("id_").toPandas()["cluster"]
+    assert same_groups(found, AG.cut_tree(AG.ward_chain(pts, np.ones(len(pts))), len(pts), k))
