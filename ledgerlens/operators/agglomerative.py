@@ -32,7 +32,8 @@ FEW_CLUSTERS = 1000
 
 def _nearest(clusters: DataFrame, cols: list[str], m: int) -> DataFrame:
     """For each of the ``m`` clusters (id, n, centre) the pair with its nearest one by Ward
-    distance: height, a and b with a < b. Equal heights are ordered by a and b."""
+    distance: square of the height, a and b with a < b. Equal squares are ordered by a and b;
+    roots are not compared, as rounding gives some different squares the same root."""
     query_blocks, reference_blocks = math.ceil(m / QUERY_ROWS), math.ceil(m / REFERENCE_ROWS)
 
     def nearest(queries: pa.Table, references: pa.Table) -> pa.Table:
@@ -49,11 +50,11 @@ def _nearest(clusters: DataFrame, cols: list[str], m: int) -> DataFrame:
                 same = np.flatnonzero(other[own[part]] == ids[part])
                 d[same, own[part][same]] = np.inf
                 best = d.argmin(axis=1)
-                height = np.sqrt(d[np.arange(len(d)), best])
-                kept = np.isfinite(height)
-                found.append((ids[part][kept], height[kept], other[best][kept]))
-        i, h, o = (np.concatenate(z) for z in zip(*found, strict=True)) if found else (np.array([], np.int64), np.array([]), np.array([], np.int64))
-        return pa.table({"id": i, "height": h, "a": np.minimum(i, o), "b": np.maximum(i, o)})
+                square = d[np.arange(len(d)), best]
+                kept = np.isfinite(square)
+                found.append((ids[part][kept], square[kept], other[best][kept]))
+        i, s, o = (np.concatenate(z) for z in zip(*found, strict=True)) if found else (np.array([], np.int64), np.array([]), np.array([], np.int64))
+        return pa.table({"id": i, "square": s, "a": np.minimum(i, o), "b": np.maximum(i, o)})
 
     def block(blocks: int, seed: int):
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(blocks)).cast("int")
@@ -63,8 +64,8 @@ def _nearest(clusters: DataFrame, cols: list[str], m: int) -> DataFrame:
 
     queries = clusters.select("id", "n", *cols, block(query_blocks, 1).alias("q"), every(reference_blocks).alias("r"))
     references = clusters.select(*[F.col(c).alias(f"other_{c}") for c in ("id", "n", *cols)], every(query_blocks).alias("q"), block(reference_blocks, 2).alias("r"))
-    found = queries.groupBy("q", "r").cogroup(references.groupBy("q", "r")).applyInArrow(nearest, "id long, height double, a long, b long")
-    return found.groupBy("id").agg(F.min(F.struct("height", "a", "b")).alias("pair")).select("pair.*")
+    found = queries.groupBy("q", "r").cogroup(references.groupBy("q", "r")).applyInArrow(nearest, "id long, square double, a long, b long")
+    return found.groupBy("id").agg(F.min(F.struct("square", "a", "b")).alias("pair")).select("pair.*")
 
 
 def ward_labels(points: DataFrame, key: str, cols: list[str], k: int) -> DataFrame:
@@ -79,9 +80,9 @@ def ward_labels(points: DataFrame, key: str, cols: list[str], k: int) -> DataFra
     clusters = materialize(locations)
     members = clusters.select("id", *cols)
     while (m := clusters.count()) > max(FEW_CLUSTERS, k):
-        pairs = materialize(_nearest(clusters, cols, m).groupBy("height", "a", "b").count().where("count = 2").drop("count"))
-        lowest = pairs.orderBy("height", "a").first()["a"]
-        later = [r["a"] for r in pairs.orderBy(F.desc("height"), "a").limit(k - 1).collect() if r["a"] != lowest]
+        pairs = materialize(_nearest(clusters, cols, m).groupBy("square", "a", "b").count().where("count = 2").drop("count"))
+        lowest = pairs.orderBy("square", "a").first()["a"]
+        later = [r["a"] for r in pairs.orderBy(F.desc("square"), "a").limit(k - 1).collect() if r["a"] != lowest]
         merged = pairs.where(~F.col("a").isin(later)).select(F.col("b").alias("id"), F.col("a").alias("into"))
 
         def moved(table: DataFrame, merged: DataFrame = merged) -> DataFrame:
