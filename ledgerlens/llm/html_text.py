@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z))""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _NAME_PART = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 
@@ -34,36 +34,44 @@ SECTION = {"article", "body", "div", "html", "main", "section", "td"}
 CLOSED_BY_NEXT = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
 #: Elements that are never part of an article.
 OUTSIDE = {"aside", "button", "dialog", "footer", "form", "head", "input", "menu", "nav", "select"}
-#: Words in class, id or role that mark the same.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes and roles that mark the same. As part of a longer name or in an id they are only a hint.
 OUTSIDE_NAMES = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer disqus footer form gdpr menu modal nav navbar navigation newsletter notice notification popup promo promoted related replies reply share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 
 
 @dataclass
 class TextBlock:
-    """Text between two block boundaries, its tag path and the sections around it, outermost first."""
+    """Text between two block boundaries, its tag path, and the sections and hinted elements around it, outermost first."""
 
     text: str
     path: str
     sections: tuple[int, ...]
+    hinted: tuple[int, ...] = ()
 
 
-def _is_outside(tag: str, attributes: str, stack: list) -> bool:
-    if tag in OUTSIDE:
-        return True
-    if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
-        return True
+def _outside(tag: str, attributes: str, stack: list) -> tuple[bool, bool]:
+    """Whether the element is marked as no part of an article, and whether its names only hint at that.
+
+    Sites make ids of headings from their words, and an inline element belongs
+    to the sentence around it, so hints count for other block elements only.
+    """
+    if tag in OUTSIDE or tag == "header" and not any(x[0] in ("article", "main") for x in stack):
+        return True, False
+    hinted = False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and OUTSIDE_NAMES & set(_NAME_PART.findall(value)):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
+            if name != "id" and OUTSIDE_NAMES & set(value.split()):
+                return True, False
+            hinted |= tag in BLOCK - HEADINGS and bool(OUTSIDE_NAMES & set(_NAME_PART.findall(value)))
+    return False, hinted
 
 
 def text_blocks(page: str) -> tuple[list[TextBlock], dict[int, str]]:
     """The page's text blocks outside marked parts, in order, and the tag of each section."""
-    stack: list[tuple[str, int, bool]] = []
+    stack: list[tuple[str, int, bool, bool]] = []
     found: list[TextBlock] = []
     sections: dict[int, str] = {}
     pieces: list[str] = []
@@ -71,7 +79,7 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[int, str]]:
 
     def flush() -> None:
         if pieces and (text := " ".join(html.unescape("".join(pieces)).split())):
-            found.append(TextBlock(text, "/".join(x[0] for x in stack if x[0] in BLOCK), tuple(x[1] for x in stack if x[0] in SECTION)))
+            found.append(TextBlock(text, "/".join(x[0] for x in stack if x[0] in BLOCK), tuple(x[1] for x in stack if x[0] in SECTION), tuple(x[1] for x in stack if x[3])))
         pieces.clear()
 
     while at < len(page):
@@ -100,18 +108,19 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[int, str]]:
                 if stack[k][0] in group:
                     del stack[k:]
                     break
-                if stack[k][0] in BLOCK and stack[k][0] not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                if stack[k][0] in BLOCK and stack[k][0] not in {"p"} | HEADINGS:
                     break
             number += 1
             if name in SECTION:
                 sections[number] = name
-            stack.append((name, number, bool(stack and stack[-1][2]) or _is_outside(name, tag[3], stack)))
+            outside, hinted = _outside(name, tag[3], stack)
+            stack.append((name, number, bool(stack and stack[-1][2]) or outside, hinted))
     flush()
     return found, sections
 
 
-def path_scores(found: list[TextBlock], reach: int = 2) -> np.ndarray:
-    """For each block, its path's mean text length times mean punctuation, both smoothed over neighbouring blocks."""
+def path_scores(found: list[TextBlock], reach: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """For each block, its path's mean text length times mean punctuation: both smoothed over neighbouring blocks, and as they are."""
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for block in found:
         sums[block.path] += (len(block.text), len(_MARKS.findall(block.text)), 1)
@@ -119,7 +128,24 @@ def path_scores(found: list[TextBlock], reach: int = 2) -> np.ndarray:
     weights = np.exp(-np.arange(-reach, reach + 1) ** 2 / 2.0)
     share = np.convolve(np.ones(len(found)), weights)[reach : reach + len(found)]
     smooth = np.stack([np.convolve(ratios[:, k], weights)[reach : reach + len(found)] / share for k in (0, 1)], axis=1)
-    return smooth[:, 0] * (smooth[:, 1] + 0.1)
+    return smooth[:, 0] * (smooth[:, 1] + 0.1), ratios[:, 0] * (ratios[:, 1] + 0.1)
+
+
+def _hints(found: list[TextBlock], selected: np.ndarray, high: np.ndarray) -> tuple[set[int], set[int]]:
+    """The hinted elements that hold no article, and those of them whose text lies mostly on low paths.
+
+    An element around the page's first selected text and most of the rest is a
+    frame, whatever its name. All others count while the article is looked for;
+    inside it only those on low paths do.
+    """
+    length = np.array([len(b.text) for b in found])
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for block, row in zip(found, np.stack([length, length * high, length * selected], axis=1), strict=True):
+        for element in block.hinted:
+            sums[element] += row
+    first = found[int(np.argmax(selected))].hinted
+    frames = {e for e in first if 2 * sums[e][2] > (length * selected).sum()}
+    return set(sums) - frames, {e for e, (total, on_high, _) in sums.items() if e not in frames and 2 * on_high < total}
 
 
 def main_text(page: str | None) -> str:
@@ -127,20 +153,26 @@ def main_text(page: str | None) -> str:
     found, sections = text_blocks(page or "")
     if not found:
         return ""
-    scores = path_scores(found)
-    weight = np.array([len(b.text) for b in found]) * (scores >= min(scores.mean(), scores.std() or scores.mean()))
+    scores, own_scores = path_scores(found)
+    threshold = min(scores.mean(), scores.std() or scores.mean())
+    selected = scores >= threshold
+    hints, low = _hints(found, selected, own_scores >= threshold)
+    weight = np.array([len(b.text) * hints.isdisjoint(b.hinted) for b in found]) * selected
+    if not weight.any():
+        weight = np.array([len(b.text) for b in found]) * selected
+    kept = [b for b in found if low.isdisjoint(b.hinted)]
     inside: dict[int, float] = defaultdict(float)
     for block, own in zip(found, weight, strict=True):
         for section in block.sections:
             inside[section] += own
     full = [s for s, total in inside.items() if total >= 0.9 * weight.sum()]
     if not full:
-        return "\n".join(b.text for b in found)
+        return "\n".join(b.text for b in kept)
     chosen = max(full)
     around = next(b.sections for b in found if chosen in b.sections)
     outer = around[: around.index(chosen) + 1]
     chosen = next((s for kind in ("article", "main") for s in outer if sections[s] == kind), chosen)
-    return "\n".join(b.text for b in found if chosen in b.sections)
+    return "\n".join(b.text for b in kept if chosen in b.sections)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output_column: str = "text", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -25,6 +25,14 @@ def test_article_is_found_without_marks():
     assert main_text(page) == "\n".join(["Head", *[SENTENCE.strip()] * 8])
 
 
+def test_names_that_only_contain_a_listed_word_keep_article_text():
+    text = SENTENCE.strip()
+    page = f"""<body><nav>{MENU}</nav><div class="with-sidebar"><article><h1>Head</h1><p title="the hidden cost" data-hidden="no">{SENTENCE}</p>
+    <section id="cookie-handling"><h2>Cookies</h2><p>{SENTENCE}</p></section><h2 id="related-work">Related work</h2><p class="no-ads">{SENTENCE}</p>
+    <p>See <a id="comment-3">this</a>.</p><div class="share-buttons">Send</div><p class="big ad">{SENTENCE}</p><p hidden>{SENTENCE}</p></article></div></body>"""
+    assert main_text(page) == "\n".join(["Head", text, "Cookies", text, "Related work", text, "See this."])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p", "</p></div>", "<b>x", "<div>" * 3000 + "deep", "<p>" + "word " * 100_000, "a < b"]
     table = spark.createDataFrame([(k, None, page, "x") for k, page in enumerate(pages)], "page_id long, url string, html string, text string")
