@@ -3,9 +3,9 @@
 Blocks of text are grouped by their path of tags from the root. Paths of an
 article hold long, punctuated blocks; paths of menus and lists hold short ones
 without punctuation. The two ratios are smoothed along the page, multiplied and
-compared with a threshold taken from the page itself. The article is the
-smallest section that holds nearly all text of the paths above it, without
-parts that the page itself marks as something else.
+compared with a threshold taken from the page itself, which selects blocks. The
+article is the smallest section that holds all selected blocks and the headings
+they stand under, without parts that the page itself marks as something else.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,38 @@ def _hints(found: list[TextBlock], selected: np.ndarray, high: np.ndarray) -> tu
     return set(sums) - frames, {e for e, (total, on_high, _) in sums.items() if e not in frames and 2 * on_high < total}
 
 
+def _article(found: list[TextBlock], sections: dict[int, str], selected: np.ndarray, hints: set[int]) -> int | None:
+    """The smallest section with all selected blocks and the headings they stand under; None if no section has them all.
+
+    Where article elements, or else main, hold most of the selected text, only
+    blocks inside them count. Blocks on paths without any punctuation, such as
+    menu items, are selected for their neighbours' sake and don't widen the section.
+    A heading holds until one of its level or above, or a list that is not selected.
+    """
+    free = selected & np.array([hints.isdisjoint(b.hinted) for b in found])
+    punctuated = {b.path for b in found if _MARKS.search(b.text)}
+    core = next((c for c in (free & np.array([b.path in punctuated for b in found]), free) if c.any()), selected)
+    length = core * np.array([len(b.text) for b in found])
+    inside = np.ones(len(found), dtype=bool)
+    for kind in ("article", "main"):
+        of_kind = np.array([any(sections[s] == kind for s in b.sections) for b in found])
+        if 2 * length[of_kind].sum() > length.sum():
+            inside = of_kind
+            break
+    around: set[tuple[int, ...]] = set()
+    headings: dict[str, tuple[int, ...]] = {}
+    for k in np.flatnonzero(inside):
+        block, tags = found[k], found[k].path.split("/")
+        if tags[-1] in HEADINGS and hints.isdisjoint(block.hinted):
+            headings = {level: s for level, s in headings.items() if level < tags[-1]} | {tags[-1]: block.sections}
+        elif core[k]:
+            around |= {*headings.values(), block.sections}
+        elif "li" in tags:
+            headings = {}
+    common = commonprefix(list(around or headings.values()))
+    return next((s for kind in ("article", "main") for s in common if sections[s] == kind), common[-1] if common else None)
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one to a line; empty if the page has no text."""
     found, sections = text_blocks(page or "")
@@ -157,22 +190,8 @@ def main_text(page: str | None) -> str:
     threshold = min(scores.mean(), scores.std() or scores.mean())
     selected = scores >= threshold
     hints, low = _hints(found, selected, own_scores >= threshold)
-    weight = np.array([len(b.text) * hints.isdisjoint(b.hinted) for b in found]) * selected
-    if not weight.any():
-        weight = np.array([len(b.text) for b in found]) * selected
-    kept = [b for b in found if low.isdisjoint(b.hinted)]
-    inside: dict[int, float] = defaultdict(float)
-    for block, own in zip(found, weight, strict=True):
-        for section in block.sections:
-            inside[section] += own
-    full = [s for s, total in inside.items() if total >= 0.9 * weight.sum()]
-    if not full:
-        return "\n".join(b.text for b in kept)
-    chosen = max(full)
-    around = next(b.sections for b in found if chosen in b.sections)
-    outer = around[: around.index(chosen) + 1]
-    chosen = next((s for kind in ("article", "main") for s in outer if sections[s] == kind), chosen)
-    return "\n".join(b.text for b in kept if chosen in b.sections)
+    chosen = _article(found, sections, selected, hints)
+    return "\n".join(b.text for b in found if low.isdisjoint(b.hinted) and (chosen is None or chosen in b.sections))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output_column: str = "text", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

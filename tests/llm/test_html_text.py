@@ -33,6 +33,19 @@ def test_names_that_only_contain_a_listed_word_keep_article_text():
     assert main_text(page) == "\n".join(["Head", text, "Cookies", text, "Related work", text, "See this."])
 
 
+def test_title_and_lead_outside_the_longest_section_are_kept():
+    text = SENTENCE.strip()
+    for lead in ("A short lead.", "lead", text):
+        page = f"<body><div>{MENU}</div><div class=post><h1>Title</h1><p>{lead}</p><div class=text>" + f"<p>{SENTENCE}</p>" * 20 + f"</div></div><div>{MENU}</div></body>"
+        assert main_text(page) == "\n".join(["Title", lead, *[text] * 20])
+
+
+def test_a_second_shorter_article_is_kept():
+    text = SENTENCE.strip()
+    page = f"<body><div>{MENU}</div><div><article><h2>A</h2>" + f"<p>{SENTENCE}</p>" * 20 + f"</article><article><h2>B</h2><p>{SENTENCE}</p><p>{SENTENCE}</p></article></div></body>"
+    assert main_text(page) == "\n".join(["A", *[text] * 20, "B", text, text])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p", "</p></div>", "<b>x", "<div>" * 3000 + "deep", "<p>" + "word " * 100_000, "a < b"]
     table = spark.createDataFrame([(k, None, page, "x") for k, page in enumerate(pages)], "page_id long, url string, html string, text string")
