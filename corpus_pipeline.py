@@ -9,7 +9,7 @@ dropped by the filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, mixing, near_duplicates
@@ -23,7 +23,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without usable labels it rejects none."""
     scores = score_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _without(docs, scores.filter("predicted = 0"))
 
@@ -44,10 +44,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out whole documents so that each source reaches its share of words.
 
     The one document of a source that the budget cuts is taken whole if at
-    least half of it was due. Documents without words have no share.
+    least half of it was due. Documents without words have no share. Rows that
+    share an id get equally many copies; without an id, rows that share source
+    and size do.
     """
-    taken = mixing.mix_sources(docs).filter("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).dropDuplicates(["doc_id"])
-    mixed = docs.join(taken, "doc_id").filter("_copies > 0")
+
+    def same(source: Column, size: Column) -> list[Column]:
+        unnamed = F.col("doc_id").isNull()
+        return [F.col("doc_id").alias("_id"), F.when(unnamed, source).alias("_source"), F.when(unnamed, size).alias("_size")]
+
+    due = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")
+    taken = mixing.mix_sources(docs).filter("size > 0").groupBy(*same(F.col("source"), F.col("size"))).agg(due).filter("_copies > 0")
+    keyed = docs.select("*", *same(F.col("source"), mixing.word_count(F.col("text")))).filter(mixing.word_count(F.col("text")) > 0)
+    mixed = keyed.alias("d").join(taken.alias("t"), F.expr("d._id <=> t._id AND d._source <=> t._source AND d._size <=> t._size")).select("d.*", "_copies")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 

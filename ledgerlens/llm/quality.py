@@ -118,6 +118,7 @@ class QualityModel:
     weights: np.ndarray | None = None
     places: np.ndarray = field(default_factory=lambda: np.array([0.0]))
     levels: np.ndarray = field(default_factory=lambda: np.array([0.5]))
+    calibrated: bool = False
 
     def expand(self, statistics: np.ndarray) -> np.ndarray:
         """Cosine features and a constant."""
@@ -137,7 +138,8 @@ class QualityModel:
 def train(labelled: DataFrame, calibration: DataFrame, ridge: float = 1e-3, bins: int = 2000) -> QualityModel:
     """Fit on ``labelled`` and calibrate on ``calibration``: columns statistics and label (0 or 1).
 
-    Rows with a null label are left out. Without labelled rows every score is 0.5.
+    Rows with a null label are left out. If either table has no others, every
+    score is 0.5 and the model is not ``calibrated``.
     """
     labelled, calibration = (x.select("statistics", F.col("label").cast("double").alias("label")).dropna() for x in (labelled, calibration))
     each = [f(F.col("statistics")[k]) for k in range(len(STATISTICS)) for f in (F.avg, F.stddev_pop)]
@@ -167,6 +169,7 @@ def train(labelled: DataFrame, calibration: DataFrame, ridge: float = 1e-3, bins
     table = calibration.mapInArrow(place, "bin int, label double").groupBy("bin").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy("bin").toPandas()
     if len(table):
         model.places, model.levels = isotonic((table["bin"].to_numpy() + 0.5) * 2 / bins - 0.5, table["good"].to_numpy(), table["n"].to_numpy())
+        model.calibrated = True
     return model
 
 

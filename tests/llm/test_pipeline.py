@@ -26,6 +26,19 @@ def test_rejected_documents_go(spark, odd):
     assert kept == {r.doc_id for r in docs.collect()} - rejected
 
 
+def test_nothing_is_rejected_without_usable_labels(spark, odd, tmp_path):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    spark.read.parquet(f"{odd}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_mix_keeps_rows_without_id(spark, odd):
+    """Rows made up for the test: 9 words are due of 6, the shorter text comes first."""
+    schema = spark.read.parquet(f"{odd}/documents.parquet").schema
+    docs = spark.createDataFrame([(None, "a b c d", "en", "x", 7), (None, "e f", "en", "x", 3)], schema)
+    assert sorted(r.text for r in corpus_pipeline.mix_to_weights(spark, docs, odd).collect()) == ["a b c d", "e f", "e f"]
+
+
 def test_stages_on_empty_and_null_rows(spark, odd):
     """Rows made up for the test."""
     schema = spark.read.parquet(f"{odd}/documents.parquet").schema
