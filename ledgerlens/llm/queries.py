@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat_format, decontamination, html_text, language_id, line_dedup, mixing, near_duplicates, quality, token_files, vector_search
+from ledgerlens.llm import chat_format, decontamination, html_text, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search
 from ledgerlens.session import materialize, new_folder
 
 
@@ -110,6 +110,12 @@ def tokenise(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
 
 
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and which are longer than a context of 2,048 tokens."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read them back, and return checksums of their turns and of the text under the loss mask."""
     back = chat_format.read_conversations(chat_format.format_conversations(conversations))
