@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat_format, decontamination, html_text, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search
+from ledgerlens.llm import chat_format, decontamination, filter_audit, html_text, language_id, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, vector_search
 from ledgerlens.session import materialize, new_folder
 
 
@@ -116,6 +116,17 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source of documents, at every step of every order."""
+    return audit_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def audit_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Run the five filters over whole texts and compare all their orders."""
+    facts = filter_audit.text_facts(documents)
+    return filter_audit.audit_filters(facts, filter_audit.failing_rows(facts), labels)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read them back, and return checksums of their turns and of the text under the loss mask."""
     back = chat_format.read_conversations(chat_format.format_conversations(conversations))
