@@ -8,9 +8,12 @@ comparisons, weighed by how common its shingles are. Only documents that share
 as many prefix shingles as their sizes and prefixes ask for are compared in
 full.
 
-Groups of copies do not multiply: equal sets are one class, and within a group
-of similar classes each is first compared with a few leaders. Only classes that
-are still apart are compared with each other.
+Groups of copies do not multiply. Equal sets are one class, and all classes that
+share a shingle are first compared with its leader, which joins most groups of
+similar documents. What is still apart meets shingle by shingle only where few
+classes share one. Classes that share crowded shingles are gathered by leader
+instead, in blocks of bounded size, and each class is counted against a whole
+block at once.
 """
 
 from __future__ import annotations
@@ -29,13 +32,15 @@ from ledgerlens.llm.text_arrays import LOWER, NOT_SPACE, blocks, mix, span_hashe
 from ledgerlens.session import materialize
 
 COUNTERS = 1 << 22
-ID_BITS = 1 << 26
+MARK_BITS = 1 << 26
 #: Largest number of prefix shingles that a pair may be asked to share.
 MOST_MATCHES = 4
 #: Cost of comparing two documents in full, in postings read.
 COMPARISON = 20.0
-#: Meetings of two classes at a shingle, for each posting, that are few enough to look at all of them.
-FEW_MEETINGS = 20
+#: Classes that share a shingle and are few enough to meet in pairs.
+FEW_CLASSES = 4
+#: Shingles of the documents that are compared in one block.
+BLOCK_SHINGLES = 2_000_000
 #: Part of the prefixes' room that a pair is looked for in.
 ROOM = 0.25
 
@@ -95,7 +100,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     columns are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +119,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         for batch in batches:
             for block in blocks(batch.column(1)):
                 hashes, bounds = shingle_sets(block, words)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.rows), pa.array(np.diff(bounds), pa.int64()), pa.array(set_keys(hashes, bounds))], ["id", "n_shingles", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.rows), batch.column(2).slice(block.first, block.rows), pa.array(np.diff(bounds), pa.int64()), pa.array(set_keys(hashes, bounds))], ["id", "mark", "n_shingles", "key"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +131,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
                 columns = [hashes[place].view(np.int64), set_keys(hashes, bounds)[row], rank.astype(np.int32), sizes[row].astype(np.int32), beyond[row].astype(np.int32), sketches.lookup(frequency.value, hashes[place]) > crowded]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "key", "rank", "size", "beyond", "crowded"])
 
-    members = materialize(texts.mapInArrow(describe, f"id {id_type}, n_shingles long, key long"))
+    members = materialize(texts.mapInArrow(describe, f"id {id_type}, mark long, n_shingles long, key long"))
     postings = texts.select("text").mapInArrow(post, "shingle long, key long, rank int, size int, beyond int, crowded boolean")
     links = similar_classes(texts, members, _shared(postings), words, similarity)
-    components = connected_components(links)
-    classes = members.filter("n_shingles > 0").groupBy("key").agg(F.min("id").alias("smallest"))
-    named = classes.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    found = members.join(named.join(smallest, "component").select("key", "component_id"), "key", "left")
+    # Classes are named by their smallest id, so that the smallest node of a component names the group.
+    name = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    classes = materialize(members.filter("n_shingles > 0").groupBy("key").agg(F.min(name).alias("node")))
+    for end in "ab":
+        links = links.join(classes.select(F.col("key").alias(end), F.col("node").alias(f"{end}_node")), end)
+    components = connected_components(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    named = classes.join(components, "node", "left").select("key", F.coalesce("component", "node").getField("id").alias("component_id"))
+    found = members.join(named, "key", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(id_column), "n_shingles", own.alias("component_id"))
 
@@ -153,55 +161,80 @@ def _shared(postings: DataFrame) -> DataFrame:
 def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links (a, b) between classes that connect all similar ones, directly or through others."""
     spark = texts.sparkSession
-    chosen = members.join(postings.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id")).filter("id IS NOT NULL")
-    chosen = materialize(chosen)
-    wanted = spark.sparkContext.broadcast(_id_bits(chosen))
+    chosen = materialize(members.join(postings.select("key").distinct(), "key").groupBy("key").agg(F.min("mark").alias("mark")))
+    wanted = spark.sparkContext.broadcast(_mark_bits(chosen))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
+            place = batch.column(0).to_numpy() & (MARK_BITS - 1)
             yield batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
 
-    bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("bit")
-    likely = texts.select("id", "text", bit).mapInArrow(pick, f"id {texts.schema['id'].dataType.simpleString()}, text string, bit long")
-    compared = materialize(likely.join(chosen, "id").dropDuplicates(["key"]).select("key", "text"))
-
-    groups = postings.select("key").distinct().withColumn("component", F.col("key"))
-    links: DataFrame | None = None
-    before, turn, posted = math.inf, 0, postings.count()
-    while True:
-        placed = postings.join(groups, "key")
-        sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-        mixed = sizes.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("components")).filter("components > 1")
-        mixed = materialize(mixed.select("shingle", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs")))
-        pairs_left = mixed.agg(F.sum("pairs")).first()[0] or 0
-        if not pairs_left:
-            break
-        open_postings = placed.join(mixed.select("shingle"), "shingle")
-        last = pairs_left <= FEW_MEETINGS * posted or pairs_left > 0.25 * before
-        candidates = _pairs_apart(open_postings, similarity) if last else _pairs_with_leaders(open_postings, turn, similarity)
-        found = materialize(_compare(candidates, compared, words, similarity))
-        links = found if links is None else links.union(found)
-        if last:
-            break
-        joined = connected_components(links)
-        groups = materialize(postings.select("key").distinct().join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
-        before, turn = pairs_left, turn + 1
-    return links if links is not None else spark.createDataFrame([], "a long, b long")
-
-
-def _id_bits(chosen: DataFrame) -> np.ndarray:
-    """A bit array of fixed size in which the chosen ids' bits are set."""
+    likely = texts.select("mark", "text").mapInArrow(pick, "mark long, text string")
+    compared = materialize(likely.join(chosen, "mark").dropDuplicates(["key"]).select("key", "text"))
+
+    led = materialize(_compare(_pairs_with_leaders(postings.withColumn("component", F.col("key")), similarity), compared, words, similarity))
+    joined = connected_components(led).withColumnRenamed("node", "key")
+    placed = postings.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sharing = placed.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("key"), "key")).getField("key").alias("leader"))
+    apart = materialize(placed.join(sharing.filter("low <> high").select("shingle", "classes", "leader"), "shingle"))
+    few = _compare(_pairs_apart(apart.filter(F.col("classes") <= FEW_CLASSES), similarity), compared, words, similarity)
+    crowded = apart.filter(F.col("classes") > FEW_CLASSES).groupBy("leader", "key").agg(F.first("component").alias("component"), F.first("size").alias("size"))
+    return led.union(few).union(_links_in_blocks(crowded, compared, words, similarity))
+
+
+def _links_in_blocks(gathered: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """For each class the components of its leader's other classes that it is linked with, one link for each.
+
+    A leader with many or large classes has several blocks, and every two of them are compared.
+    """
+    leaders = gathered.groupBy("leader").agg(F.sum(F.col("size").cast("long")).alias("total"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    blocks_of = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
+    placed = gathered.drop("size").join(leaders.select("leader", blocks_of), "leader").withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    paired = placed.withColumn("other", other).select("leader", "key", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        return block_links(table, words, similarity)
+
+    return paired.join(texts, "key").groupBy("leader", "one", "two").applyInArrow(compare, "a long, b long")
+
+
+def block_links(table: pa.Table, words: int, similarity: float) -> pa.Table:
+    """Links between the components of a block, or of two blocks; what lies in the largest component is not compared with itself."""
+    table = table.combine_chunks()
+    parts = [shingle_sets(block, words) for chunk in table["text"].chunks for block in blocks(chunk)]
+    hashes, sizes = np.concatenate([x for x, _ in parts]), np.concatenate([np.diff(bounds) for _, bounds in parts])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    order = np.argsort(hashes, kind="stable")
+    ordered, owner = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    key, component, block = (table[name].to_numpy() for name in ("key", "component", "block"))
+    _, group, members = np.unique(component, return_inverse=True, return_counts=True)
+    across = table["one"][0].as_py() != table["two"][0].as_py()
+    percent, links = round(similarity * 100, 6), [np.zeros((0, 2), dtype=np.int64)]
+    for row in np.flatnonzero(group != np.argmax(members)).tolist():
+        own = hashes[bounds[row] : bounds[row + 1]]
+        low, high = (np.searchsorted(ordered, own, side=side) for side in ("left", "right"))
+        at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))
+        common = np.bincount(owner[at], minlength=len(sizes))
+        linked = (100 * common >= percent * (len(own) + sizes - common)) & (group != group[row]) & ((block != block[row]) | (not across))
+        others = np.flatnonzero(linked)
+        others = others[np.unique(group[others], return_index=True)[1]]
+        links.append(np.stack([np.full(len(others), key[row]), key[others]], axis=1))
+    found = np.concatenate(links)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _mark_bits(chosen: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the chosen marks' bits are set."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        array = np.zeros(ID_BITS // 8, dtype=np.uint8)
+        array = np.zeros(MARK_BITS // 8, dtype=np.uint8)
         for batch in batches:
-            place = batch.column(0).to_numpy()
+            place = batch.column(0).to_numpy() & (MARK_BITS - 1)
             np.bitwise_or.at(array, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
         yield from sketches.pack(array)
 
-    bits = chosen.select(F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("bit"))
-    return sketches.merged(bits.mapInArrow(fill, sketches.SCHEMA), ID_BITS // 8, "uint8", np.bitwise_or)
+    return sketches.merged(chosen.select("mark").mapInArrow(fill, sketches.SCHEMA), MARK_BITS // 8, "uint8", np.bitwise_or)
 
 
 def _enough_shared(met: DataFrame, similarity: float) -> DataFrame:
@@ -226,14 +259,13 @@ def _side(postings: DataFrame, k: str) -> DataFrame:
 _APART = "a_component <> b_component AND (a_size < b_size OR a_size = b_size AND a < b)"
 
 
-def _pairs_with_leaders(postings: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Classes with the leader of shingles that they share, if they are still apart.
+def _pairs_with_leaders(postings: DataFrame, similarity: float) -> DataFrame:
+    """Classes with the leader of shingles that they share.
 
     A set with few shingles of its own has its shared ones early in its order.
-    Such a set is in the middle of its group and leads in the first turn;
-    later turns have random leaders.
+    Such a set is in the middle of its group and leads.
     """
-    order = F.struct(F.lit(0) if turn else F.col("rank"), F.xxhash64("key", F.lit(turn)))
+    order = F.struct("rank", F.xxhash64("key"))
     leaders = postings.groupBy("shingle").agg(F.min(F.struct(order, *postings.columns)).alias("leader")).select("leader.*").select(postings.columns)
     led = _side(leaders, "a").join(_side(postings, "b"), "shingle").filter(_APART)
     leading = _side(postings, "a").join(_side(leaders, "b"), "shingle").filter(_APART)

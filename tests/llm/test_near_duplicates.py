@@ -53,15 +53,26 @@ def made_rows():
     return [(k * 3, text) for k, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize("few_meetings", [0, 1 << 30])
-def test_made_rows(spark, monkeypatch, few_meetings):
-    monkeypatch.setattr(near_duplicates, "FEW_MEETINGS", few_meetings)
+@pytest.mark.parametrize(("few_classes", "block_shingles"), [(0, 3_000), (4, 2_000_000), (1 << 30, 1)])
+def test_made_rows(spark, monkeypatch, few_classes, block_shingles):
+    monkeypatch.setattr(near_duplicates, "FEW_CLASSES", few_classes)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     rows = made_rows()
     table = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, key int, component int")
     assert sorted(tuple(r) for r in near_duplicate_groups(table).collect()) == brute_force(rows)
     assert near_duplicate_groups(table.limit(0)).count() == 0
 
 
+def test_rows_without_id_and_with_shared_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    near = " ".join([*words[:-1], "other"])
+    rows = [(None, " ".join(words)), (None, near), (4, near + " end"), (7, "something else entirely here now"), (7, " ".join(["start", *words])), (9, "alone " + " ".join(words[:9]))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_shingles, r.component_id) for r in found) == [(1, 7), (6, 9), (56, 4), (56, 4), (57, 4), (57, 4)]
+    lonely = near_duplicate_groups(spark.createDataFrame(rows[:2], "doc_id long, text string")).collect()
+    assert [r.component_id for r in lonely] == [None, None]
+
+
 def test_tables(spark, odd):
     table = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").limit(400)
     found = sorted(tuple(r) for r in near_duplicate_groups(table).collect())
