@@ -38,7 +38,7 @@ MOST_MATCHES = 4
 #: Cost of comparing two documents in full, in postings read.
 COMPARISON = 20.0
 #: Classes that share a shingle and are few enough to meet in pairs.
-FEW_CLASSES = 4
+FEW_CLASSES = 8
 #: Shingles of the documents that are compared in one block.
 BLOCK_SHINGLES = 2_000_000
 #: Part of the prefixes' room that a pair is looked for in.
@@ -299,5 +299,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
                             keep[block.first + k] = 100 * common >= percent * (len(x) + len(y) - common)
                 yield rows.select(["a", "b"]).filter(pa.array(keep))
 
+    pairs = materialize(pairs)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = texts.join(needed, "key", "left_semi")
     one, two = (texts.select(F.col("key").alias(k), F.col("text").alias(f"{k}_text")) for k in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
