@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
@@ -121,5 +121,5 @@ def audit_filters(rows: DataFrame, failing: dict[str, DataFrame], labels: DataFr
         "toxic_lost": f"{passed('before', 'toxic')} - {passed('before | own', 'toxic')}",
     }
     table = steps.select("part", "filter_order", "step", "own", *[F.expr(sql).alias(name) for name, sql in figures.items()])
-    shares = table.groupBy("part", "own").agg(F.sum("removed").alias("shapley"))
-    return table.join(shares, ["part", "own"]).select("part", "filter_order", "step", F.expr(f"substring('{letters}', cast(log2(own) as int) + 1, 1)").alias("filter"), *figures, "shapley")
+    table = table.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "own")))
+    return table.select("part", "filter_order", "step", F.expr(f"substring('{letters}', cast(log2(own) as int) + 1, 1)").alias("filter"), *figures, "shapley")
