@@ -178,48 +178,85 @@ def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, w
     sharing = placed.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("key"), "key")).getField("key").alias("leader"))
     apart = materialize(placed.join(sharing.filter("low <> high").select("shingle", "classes", "leader"), "shingle"))
     few = _compare(_pairs_apart(apart.filter(F.col("classes") <= FEW_CLASSES), similarity), compared, words, similarity)
-    crowded = apart.filter(F.col("classes") > FEW_CLASSES).groupBy("leader", "key").agg(F.first("component").alias("component"), F.first("size").alias("size"))
-    return led.union(few).union(_links_in_blocks(crowded, compared, words, similarity))
+    crowded = apart.filter(F.col("classes") > FEW_CLASSES).groupBy("leader", "key").agg(*[F.first(x).alias(x) for x in ("component", "size", "beyond")])
+    shared = apart.groupBy("key").agg(F.collect_list("shingle").alias("shingles"))
+    return led.union(few).union(_links_in_blocks(crowded, shared, compared, words, similarity))
 
 
-def _links_in_blocks(gathered: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+def _links_in_blocks(gathered: DataFrame, shared: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """For each class the components of its leader's other classes that it is linked with, one link for each.
 
-    A leader with many or large classes has several blocks, and every two of them are compared.
+    A leader with many or large classes has several blocks, and every two of
+    them are compared: first the prefix shingles that classes share, then the
+    texts of those that share enough.
     """
     leaders = gathered.groupBy("leader").agg(F.sum(F.col("size").cast("long")).alias("total"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     blocks_of = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
-    placed = gathered.drop("size").join(leaders.select("leader", blocks_of), "leader").withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
+    placed = gathered.join(leaders.select("leader", blocks_of), "leader").withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    paired = placed.withColumn("other", other).select("leader", "key", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    paired = placed.withColumn("other", other).select("leader", "key", "component", "size", "beyond", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+    def choose(table: pa.Table) -> pa.Table:
+        return likely_members(table, similarity)
 
     def compare(table: pa.Table) -> pa.Table:
         return block_links(table, words, similarity)
 
-    return paired.join(texts, "key").groupBy("leader", "one", "two").applyInArrow(compare, "a long, b long")
+    place = ["leader", "one", "two"]
+    likely = materialize(paired.join(shared, "key").groupBy(*place).applyInArrow(choose, "leader long, one int, two int, key long, component long, block int"))
+    return likely.join(texts, "key").groupBy(*place).applyInArrow(compare, "a long, b long")
 
 
-def block_links(table: pa.Table, words: int, similarity: float) -> pa.Table:
-    """Links between the components of a block, or of two blocks; what lies in the largest component is not compared with itself."""
-    table = table.combine_chunks()
-    parts = [shingle_sets(block, words) for chunk in table["text"].chunks for block in blocks(chunk)]
-    hashes, sizes = np.concatenate([x for x, _ in parts]), np.concatenate([np.diff(bounds) for _, bounds in parts])
+def _overlaps(table: pa.Table, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each class outside the largest component: the other components' classes in a block and the hashes shared with each.
+
+    ``hashes`` holds the classes' sets one after another. If the table has two blocks, only classes of different ones meet.
+    """
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     order = np.argsort(hashes, kind="stable")
     ordered, owner = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    key, component, block = (table[name].to_numpy() for name in ("key", "component", "block"))
+    component, block = table["component"].to_numpy(), table["block"].to_numpy()
     _, group, members = np.unique(component, return_inverse=True, return_counts=True)
     across = table["one"][0].as_py() != table["two"][0].as_py()
-    percent, links = round(similarity * 100, 6), [np.zeros((0, 2), dtype=np.int64)]
     for row in np.flatnonzero(group != np.argmax(members)).tolist():
         own = hashes[bounds[row] : bounds[row + 1]]
-        low, high = (np.searchsorted(ordered, own, side=side) for side in ("left", "right"))
-        at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))
+        low = np.searchsorted(ordered, own)
+        times = np.searchsorted(ordered, own, side="right") - low
+        at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(int(times.sum()))
         common = np.bincount(owner[at], minlength=len(sizes))
-        linked = (100 * common >= percent * (len(own) + sizes - common)) & (group != group[row]) & ((block != block[row]) | (not across))
-        others = np.flatnonzero(linked)
-        others = others[np.unique(group[others], return_index=True)[1]]
-        links.append(np.stack([np.full(len(others), key[row]), key[others]], axis=1))
+        others = np.flatnonzero((common > 0) & (group != group[row]) & ((block != block[row]) | (not across)))
+        yield row, others, common[others]
+
+
+def likely_members(table: pa.Table, similarity: float) -> pa.Table:
+    """The classes of a block that share enough prefix shingles with one of another component to be linked.
+
+    Of the shingles that two sets share, at most as many as the larger number
+    beyond a prefix lie outside the prefixes; the others must be shared there.
+    """
+    table = table.combine_chunks()
+    lists = table["shingles"].combine_chunks()
+    size, beyond = (table[name].to_numpy().astype(np.int64) for name in ("size", "beyond"))
+    chosen = np.zeros(len(table), dtype=bool)
+    for row, others, common in _overlaps(table, lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())):
+        overlap = np.ceil((size[row] + size[others]) * (similarity / (1 + similarity)) - 1e-6)
+        alike = np.minimum(size[row], size[others]) >= similarity * np.maximum(size[row], size[others]) - 1e-6
+        found = others[alike & (common >= overlap - np.maximum(beyond[row], beyond[others]))]
+        chosen[found] = True
+        chosen[row] |= len(found) > 0
+    return table.select(["leader", "one", "two", "key", "component", "block"]).filter(pa.array(chosen))
+
+
+def block_links(table: pa.Table, words: int, similarity: float) -> pa.Table:
+    """Links between the components of a block, or of two blocks."""
+    parts = [shingle_sets(block, words) for chunk in table["text"].chunks for block in blocks(chunk)]
+    hashes, sizes = np.concatenate([x for x, _ in parts]), np.concatenate([np.diff(bounds) for _, bounds in parts])
+    key, component = table["key"].to_numpy(), table["component"].to_numpy()
+    percent, links = round(similarity * 100, 6), [np.zeros((0, 2), dtype=np.int64)]
+    for row, others, common in _overlaps(table, hashes, sizes):
+        linked = others[100 * common >= percent * (sizes[row] + sizes[others] - common)]
+        linked = linked[np.unique(component[linked], return_index=True)[1]]
+        links.append(np.stack([np.full(len(linked), key[row]), key[linked]], axis=1))
     found = np.concatenate(links)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
