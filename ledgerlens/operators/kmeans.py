@@ -4,7 +4,7 @@ Every model is a (feature subset, k, restart) triple. Each iteration is one
 scan of the points: every task assigns its rows to the nearest centre of
 every active model and returns per-cluster sums, counts and costs, which are
 model-sized and combine on the driver into new centres. Converged models drop
-out. Seeding is k-means++ done with exponential races (the row with the
+out, and so do restarts that reach the same centres as another one. Seeding is k-means++ done with exponential races (the row with the
 smallest ``-log(u) / D^2`` wins), one scan per centre for all models at once.
 Random numbers are hashes of (seed, model, step, key), so the result does not
 depend on partitioning.
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 _CHUNK = 128
+#: Distances held at once while rows are assigned.
+_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -87,36 +89,65 @@ def _seed_pass(points: DataFrame, key: str, cols: list[str], specs: list[Spec],
     return [(r["m"], r["x"]) for r in out]
 
 
+def cluster_sums(x: np.ndarray, centres: np.ndarray, used: np.ndarray):
+    """Assign rows to the nearest centre of many models at once.
+
+    ``centres`` is (models, k, columns), with zeros in the columns that a model
+    does not use; ``used`` (models, columns) marks those it does. Returns counts
+    (models, k), coordinate sums (models, k, columns) and costs (models).
+    """
+    models, k, d = centres.shape
+    count, total, cost = np.zeros((models, k)), np.zeros((models, k, d)), np.zeros(models)
+    flat = centres.transpose(1, 0, 2).reshape(-1, d)
+    half = (flat ** 2).sum(axis=1) / 2
+    rows = max(1, _CELLS // len(flat))
+    for start in range(0, len(x), rows):
+        part = x[start:start + rows]
+        # |x - c|^2 = |x|^2 - 2 (x c - |c|^2 / 2): the largest bracket belongs to the nearest centre.
+        near = (part @ flat.T - half).reshape(len(part), k, models)
+        best, label = near[:, 0], np.zeros((len(part), models), dtype=np.int16)
+        for c in range(1, k):
+            label[near[:, c] > best] = c
+            best = np.maximum(best, near[:, c])
+        cost += np.maximum((part ** 2) @ used.T - 2 * best, 0).sum(axis=0)
+        for c in range(k):
+            own = (label == c).astype(float)
+            count[:, c] += own.sum(axis=0)
+            total[:, c] += own.T @ part
+    return count, total, cost
+
+
 def _lloyd_pass(points: DataFrame, cols: list[str], specs: list[Spec], centres: dict, active: list[int]):
-    """Per model and cluster: count, cost and coordinate sums of the assigned rows."""
+    """Per model and cluster: count and coordinate sums of the assigned rows, and the model's cost with its first cluster."""
     d = len(cols)
+    groups = []
+    for k in sorted({specs[m].k for m in active}):
+        own = [m for m in active if specs[m].k == k]
+        used = np.zeros((len(own), d))
+        for i, m in enumerate(own):
+            used[i, list(specs[m].features)] = 1
+        groups.append((k, np.array(own), np.array([centres[m] for m in own]) * used[:, None, :], used))
 
     def step(batches):
-        acc = {m: (np.zeros(specs[m].k), np.zeros(specs[m].k), np.zeros((specs[m].k, d))) for m in active}
+        sums = [None] * len(groups)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
-            for m in active:
-                s = specs[m]
-                f = list(s.features)
-                lab, dist = _assign(x[:, f], centres[m][:, f])
-                cnt, cost, sums = acc[m]
-                cnt += np.bincount(lab, minlength=s.k)
-                cost += np.bincount(lab, weights=dist, minlength=s.k)
-                for j in f:
-                    sums[:, j] += np.bincount(lab, weights=x[:, j], minlength=s.k)
-        rows = []
-        for m, (cnt, cost, sums) in acc.items():
-            for c in range(specs[m].k):
-                rows.append((m, c, float(cnt[c]), float(cost[c]), sums[c].tolist()))
-        yield pd.DataFrame(rows, columns=["m", "c", "n", "cost", "s"])
-
-    agg = (
+            for g, (_, _, own, used) in enumerate(groups):
+                new = cluster_sums(x, own, used)
+                sums[g] = new if sums[g] is None else tuple(a + b for a, b in zip(sums[g], new))
+        for (k, models, _, _), found in zip(groups, sums):
+            if found:
+                count, total, cost = found
+                costs = np.zeros((len(models), k))
+                costs[:, 0] = cost
+                yield pd.DataFrame({"m": np.repeat(models, k), "c": np.tile(np.arange(k), len(models)), "n": count.ravel(), "cost": costs.ravel(), "s": list(total.reshape(-1, d))})
+
+    return (
         points.select(*cols).mapInPandas(step, "m long, c long, n double, cost double, s array<double>")
         .groupBy("m", "c")
         .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.array(*[F.sum(F.col("s")[j]) for j in range(d)]).alias("s"))
         .collect()
     )
-    return agg
 
 
 def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], seed: int = 42, max_iter: int = 300, tol: float = 1e-12,
@@ -125,7 +156,11 @@ def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], se
 
     ``chunk`` models share one scan of the points per iteration.
     """
-    kept = points.select(key, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    kept = points.select(key, *cols)
+    if len(specs) > chunk // 2 and kept.rdd.getNumPartitions() < cores:
+        kept = kept.repartition(cores, key)
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen: list[list] = [[] for _ in specs]
         for step in range(max(s.k for s in specs)):
@@ -135,10 +170,12 @@ def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], se
         cost = {m: np.inf for m in range(len(specs))}
         iters = {m: 0 for m in range(len(specs))}
         active = [m for m in range(len(specs)) if len(chosen[m]) == specs[m].k]
+        reached: dict[tuple, int] = {}
+        twins: dict[int, int] = {}
         for _ in range(max_iter):
             if not active:
                 break
-            current = list(active)
+            current, done = list(active), set()
             for start in range(0, len(current), chunk):
                 part = current[start:start + chunk]
                 rows = _lloyd_pass(kept, cols, specs, centres, part)
@@ -157,8 +194,19 @@ def fit_many(points: DataFrame, key: str, cols: list[str], specs: list[Spec], se
                     cost[m] = total
                     iters[m] += 1
                     centres[m] = new
-                    if shift <= tol:
-                        active = [a for a in active if a != m]
+                    place = new[:, f].round(9)
+                    state = (specs[m].features, specs[m].k, place[np.lexsort(place.T)].tobytes())
+                    twin = reached.setdefault(state, m)
+                    if twin != m:
+                        twins[m] = twin
+                    if shift <= tol or twin != m:
+                        done.add(m)
+            active = [m for m in active if m not in done]
+        for m in sorted(twins, reverse=True):
+            end = twins[m]
+            while end in twins:
+                end = twins[end]
+            centres[m], cost[m], iters[m] = centres[end], cost[end], iters[end]
         return {m: (centres[m], cost[m], iters[m]) for m in range(len(specs))}
     finally:
         kept.unpersist()
