@@ -18,6 +18,9 @@ from ledgerlens import presets as P
 from ledgerlens.functions.order import with_position
 from ledgerlens.functions.quantiles import collect_quantiles, exact_quantiles, quantile_table
 
+Z_LIMIT = 3.0
+MODIFIED_Z_LIMIT = 3.5
+
 
 def _any(flags: list[Column]) -> Column:
     out = flags[0]
@@ -64,43 +67,47 @@ def with_fence_flags(df: DataFrame, fences: dict[str, tuple], flag: str, prefix:
 
 # --------------------------------------------------------------------------- z-scores
 
-def with_zscore_flags(df: DataFrame, columns, limit: float = 3.0) -> DataFrame:
-    """max_abs_z over features and flag_zscore (abs(z) > limit, sample deviation)."""
+def fit_zscores(df: DataFrame, columns) -> dict[str, tuple]:
+    """Per column (factor, centre, spread) of the z-score: 1, mean and sample deviation; constant columns have none."""
     row = df.agg(*[F.avg(c).alias(f"{c}__m") for c in columns], *[F.stddev_samp(c).alias(f"{c}__s") for c in columns]).first()
-    zs = []
-    for c in columns:
-        mean, sd = row[f"{c}__m"], row[f"{c}__s"]
-        if mean is None or not sd:
-            continue
-        zs.append(F.abs((F.col(c) - F.lit(float(mean))) / F.lit(float(sd))))
-    if not zs:
-        return df.withColumn("max_abs_z", F.lit(None).cast("double")).withColumn("flag_zscore", F.lit(False))
-    mx = zs[0] if len(zs) == 1 else F.greatest(*zs)
-    return df.withColumn("max_abs_z", mx).withColumn("flag_zscore", F.coalesce(F.col("max_abs_z") > F.lit(limit), F.lit(False)))
+    return {c: (1.0, float(row[f"{c}__m"]), float(row[f"{c}__s"])) for c in columns if row[f"{c}__m"] is not None and row[f"{c}__s"]}
 
 
-def with_modified_zscore_flags(df: DataFrame, columns, limit: float = 3.5) -> DataFrame:
-    """Median/MAD modified z-score; mean absolute deviation fallback when MAD is 0."""
+def fit_modified_zscores(df: DataFrame, columns) -> dict[str, tuple]:
+    """Per column (factor, centre, spread) of the median-based z-score; the mean absolute deviation serves where the MAD is 0."""
     med = collect_quantiles(quantile_table(df, list(columns), [0.5]))
     devs = df.select(*[F.abs(F.col(c) - F.lit(med.get((c, 0.5)))).alias(c) for c in columns if med.get((c, 0.5)) is not None])
-    mad = collect_quantiles(quantile_table(devs, [c for c in devs.columns], [0.5])) if devs.columns else {}
-    mean_ad = devs.agg(*[F.avg(c).alias(c) for c in devs.columns]).first() if devs.columns else None
-    scores = []
-    for c in columns:
-        m = med.get((c, 0.5))
-        if m is None:
-            continue
+    if not devs.columns:
+        return {}
+    mad = collect_quantiles(quantile_table(devs, devs.columns, [0.5]))
+    mean_ad = devs.agg(*[F.avg(c).alias(c) for c in devs.columns]).first()
+    out = {}
+    for c in devs.columns:
         d = mad.get((c, 0.5))
         if d is not None and d > 0:
-            scores.append(F.abs(F.lit(0.6745) * (F.col(c) - F.lit(m)) / F.lit(d)))
-        elif mean_ad is not None and mean_ad[c] and mean_ad[c] > 0:
-            scores.append(F.abs((F.col(c) - F.lit(m)) / F.lit(1.253314 * mean_ad[c])))
+            out[c] = (0.6745, med[(c, 0.5)], d)
+        elif mean_ad[c] and mean_ad[c] > 0:
+            out[c] = (1.0, med[(c, 0.5)], 1.253314 * mean_ad[c])
+    return out
+
+
+def with_score_flags(df: DataFrame, scales: dict[str, tuple], limit: float, score: str, flag: str) -> DataFrame:
+    """The largest absolute score of a record over all fitted columns, and whether it exceeds the limit."""
+    scores = [F.abs(F.lit(factor) * (F.col(c) - F.lit(centre)) / F.lit(spread)) for c, (factor, centre, spread) in scales.items()]
     if not scores:
-        return df.withColumn("max_abs_score", F.lit(None).cast("double")).withColumn("flag_zscore_mod", F.lit(False))
-    mx = scores[0] if len(scores) == 1 else F.greatest(*scores)
-    return df.withColumn("max_abs_score", mx).withColumn(
-        "flag_zscore_mod", F.coalesce(F.col("max_abs_score") > F.lit(limit), F.lit(False))
-    )
+        return df.withColumn(score, F.lit(None).cast("double")).withColumn(flag, F.lit(False))
+    largest = scores[0] if len(scores) == 1 else F.greatest(*scores)
+    return df.withColumn(score, largest).withColumn(flag, F.coalesce(F.col(score) > F.lit(limit), F.lit(False)))
+
+
+def with_zscore_flags(df: DataFrame, columns, limit: float = Z_LIMIT) -> DataFrame:
+    """max_abs_z over features and flag_zscore (abs(z) > limit, sample deviation)."""
+    return with_score_flags(df, fit_zscores(df, columns), limit, "max_abs_z", "flag_zscore")
+
+
+def with_modified_zscore_flags(df: DataFrame, columns, limit: float = MODIFIED_Z_LIMIT) -> DataFrame:
+    """Median/MAD modified z-score; mean absolute deviation fallback when MAD is 0."""
+    return with_score_flags(df, fit_modified_zscores(df, columns), limit, "max_abs_score", "flag_zscore_mod")
 
 
 # --------------------------------------------------------------------------- score cuts

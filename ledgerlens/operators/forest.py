@@ -73,8 +73,8 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple
     return nodes
 
 
-def fit_forest(points: DataFrame, key: str, features: list[str], trees: int = 200, sample: int = 256, seed: int = 42):
-    """Grow the forest; returns the node table as NumPy arrays and the sample size used."""
+def grow_forest(points: DataFrame, key: str, features: list[str], trees: int = 200, sample: int = 256, seed: int = 42):
+    """Grow the forest; returns its node table, the sample size used and the depth limit."""
     n = points.count()
     psi = int(min(sample, n))
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
@@ -102,11 +102,17 @@ def fit_forest(points: DataFrame, key: str, features: list[str], trees: int = 20
         return out
 
     nodes = drawn.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).orderBy("tree", "node").toPandas()
-    return _pack(nodes, trees), psi, max_depth
+    return nodes, psi, max_depth
+
+
+def fit_forest(points: DataFrame, key: str, features: list[str], trees: int = 200, sample: int = 256, seed: int = 42):
+    """Grow the forest; returns the node table as NumPy arrays, the sample size used and the depth limit."""
+    nodes, psi, max_depth = grow_forest(points, key, features, trees, sample, seed)
+    return pack(nodes, trees), psi, max_depth
 
 
-def _pack(nodes: pd.DataFrame, trees: int) -> dict:
-    """Flatten per-tree node ids into one array with a root offset per tree."""
+def pack(nodes: pd.DataFrame, trees: int) -> dict:
+    """Flatten per-tree node ids (rows ordered by tree and node) into one array with a root offset per tree."""
     sizes = nodes.groupby("tree").size().reindex(range(trees), fill_value=0).to_numpy()
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     off = offsets[nodes["tree"].to_numpy()]

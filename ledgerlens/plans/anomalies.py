@@ -1,10 +1,9 @@
 """Phase four jobs: detectors, score cuts, votes, classes and their reports.
 
 All detectors read the three median-filled behaviour ratios, neither capped
-nor scaled. The detector frame is built once per job: fits are small
-aggregations, flags are projections, and the forest score is added by a
-narrow pass, so the only shuffles are the initial deduplication and the
-distributed rank of the scores.
+nor scaled. They are fitted once for each state of the record table and saved;
+jobs that need all flags load the saved limits and apply them in one narrow
+pass, so their only shuffle is the initial deduplication.
 """
 
 from __future__ import annotations
@@ -17,16 +16,20 @@ from pyspark.sql import functions as F
 from ledgerlens import presets as P
 from ledgerlens.functions.clean import round_half_even
 from ledgerlens.operators import anomaly as AN
+from ledgerlens.operators import detectors as DT
 from ledgerlens.operators import forest as FO
 from ledgerlens.operators.medcouple import medcouples
 from ledgerlens.operators.validate import with_balance_check
 from ledgerlens.plans.base import KEY, records, with_ratios
-from ledgerlens.plans.results import write_result
+from ledgerlens.plans.results import finished_phase, results_folder, run_phase, write_result
 from ledgerlens.session import materialize
 
 RATIOS = list(P.RATIOS)
 BASE_COLUMNS = [KEY, *RATIOS, "account_balance", "account_balance_after_transaction", "anomaly", "inconsistent"]
 
+#: What the ratios and the balance check read.
+DETECTOR_INPUTS = [*dict.fromkeys(c for pair in P.RATIO_INPUTS.values() for c in pair), "account_balance_after_transaction", "transaction_type"]
+
 
 def ratio_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record with the filled ratios, the balance check and the label, written once."""
@@ -71,15 +74,21 @@ def with_cuts(scored: DataFrame) -> tuple[DataFrame, dict]:
     return out, {"n": n, "quantile_threshold": q_thr, "gap_threshold": gap_thr, "cut_rank": cut_rank, "ranked": ranked}
 
 
-def detector_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+def _save_detectors(spark: SparkSession, data_dir: str, out: str) -> None:
+    DT.fit(records(spark, data_dir), KEY).save(spark, out)
+
+
+def fitted_detectors(spark: SparkSession, data_dir: str) -> DT.Detectors:
+    """All detectors fitted on the record table as it is now; they are fitted once and saved with its results."""
+    root = results_folder(spark, data_dir)
+    folder = finished_phase(spark, root, "detectors") or run_phase(spark, data_dir, root, "detectors", _save_detectors)
+    return DT.load(spark, folder)
+
+
+def detector_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with six flags, score, votes, class and evidence, written once."""
-    base = ratio_frame(spark, data_dir)
-    quartiles = AN.fit_quartiles(base, RATIOS)
-    df = with_adjusted_iqr(with_iqr(base, quartiles), quartiles)
-    df = AN.with_modified_zscore_flags(AN.with_zscore_flags(df, RATIOS), RATIOS)
-    df, cuts = with_cuts(with_forest(df))
-    df = AN.with_classes(AN.with_votes(df))
-    return materialize(df), cuts
+    flagged = fitted_detectors(spark, data_dir).apply(records(spark, data_dir).select(KEY, "anomaly", *DETECTOR_INPUTS))
+    return materialize(flagged)
 
 
 # --------------------------------------------------------------------------- detector queries
@@ -141,39 +150,39 @@ def score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return AN.variant_comparison(df)
 
 
 def consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return df.select(KEY, *AN.VOTES, "n_methods", "is_anomaly", "is_consensus")
 
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return AN.detector_overlap(df)
 
 
 def classify_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     written = write_result(df, data_dir, "classified_records")
     write_result(report_rows(written).orderBy(*report_order()), data_dir, "flagged_records")
     return written.select(KEY, "n_methods", "classification", "evidence")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return AN.class_distribution(df)
 
 
 def class_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return AN.class_breakdown(df)
 
 
 def label_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     return AN.label_validation(df)
 
 
@@ -195,7 +204,7 @@ def report_rows(classified: DataFrame) -> DataFrame:
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    df, _ = detector_frame(spark, data_dir)
+    df = detector_frame(spark, data_dir)
     report = write_result(report_rows(df).orderBy(*report_order()), data_dir, "flagged_records")
     rows = report.orderBy(*report_order()).limit(top)
     w = Window.orderBy(*report_order())

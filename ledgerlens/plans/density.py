@@ -119,7 +119,7 @@ def noise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def consensus_vs_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans.anomalies import detector_frame
 
-    det, _ = detector_frame(spark, data_dir)
+    det = detector_frame(spark, data_dir)
     df = dbscan_frame(spark, data_dir).select(KEY, "is_noise").join(det.select(KEY, "is_consensus"), KEY)
     counts = df.groupBy("is_consensus", "is_noise").agg(F.count("*").alias("records"))
     grid = spark.createDataFrame([(a, b) for a in (False, True) for b in (False, True)], "is_consensus boolean, is_noise boolean")

@@ -1,4 +1,4 @@
-"""Jobs over the delivery feed: latest-image upsert, streaming merge, re-delivery collapse, lateness."""
+"""Jobs over the delivery feed: latest-image upsert, streaming merge and scoring, re-delivery collapse, lateness."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import feeds as FD
+from ledgerlens.plans.anomalies import fitted_detectors
 from ledgerlens.plans.base import KEY, records
-from ledgerlens.plans.results import write_result
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.plans.results import results_root, table_state, write_result
+from ledgerlens.session import is_file
 from ledgerlens.sources.records import RECORD_COLUMNS, read_batches, table_path
+from ledgerlens.streaming import alerts as SA
 from ledgerlens.streaming import merge as SM
 
 
@@ -21,12 +23,27 @@ def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable state folder for a job over one data folder, under the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("the streaming merge needs spark.checkpoint.dir (a shared folder) for its state")
-    tag = hashlib.sha1(table_path(data_dir, "record_batches").encode()).hexdigest()[:12]
-    return os.path.join(os.path.dirname(root.rstrip("/")), "ledgerlens-state", job, tag)
+    """A stable state folder for a streaming job over one feed, beside the results.
+
+    A feed that is a folder keeps its state while files are added. A feed that is
+    a single file starts anew when the file is replaced, since a stream takes a
+    path that it has read as done.
+    """
+    feed = table_path(data_dir, "record_batches")
+    version = table_state(spark, feed) if is_file(spark, feed) else ""
+    tag = hashlib.sha1(f"{feed} {version}".encode()).hexdigest()[:12]
+    return os.path.join(results_root(spark), "streams", job, tag)
+
+
+def delivery_scoring(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every delivery judged by the detectors fitted on the base extract; unusual ones are logged as alerts.
+
+    A changed base extract gives new detectors, and its deliveries are scored anew.
+    """
+    fitted_on = table_state(spark, table_path(data_dir, "bank_records"))
+    state = state_dir or f"{state_folder(spark, data_dir, 'delivery_scoring')}/{fitted_on}"
+    SA.score_feed(spark, table_path(data_dir, "record_batches"), state, fitted_detectors(spark, data_dir))
+    return SA.scores(spark, state)
 
 
 def record_stream_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

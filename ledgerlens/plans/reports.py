@@ -24,7 +24,7 @@ from ledgerlens.plans.results import write_result
 
 def _segments_and_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segmentation.named(spark, data_dir).select(KEY, "cluster", "segment")
-    det, _ = anomalies.detector_frame(spark, data_dir)
+    det = anomalies.detector_frame(spark, data_dir)
     return seg.join(det.select(KEY, "n_methods", "is_consensus", "classification"), KEY)
 
 

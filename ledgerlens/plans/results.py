@@ -20,13 +20,22 @@ from ledgerlens.session import checkpoint_dir, path_exists
 from ledgerlens.sources.records import table_path
 
 
-def results_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder for results of the record table as it is now, beside the shared folder for intermediate tables."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, "bank_records"))
+def table_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file of the table is added, removed or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     state = files.agg(F.count("*").alias("files"), F.sum(mark).alias("marks")).first()
-    tag = hashlib.sha1(f"{state['files']} {state['marks']}".encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/ledgerlens-results/{tag}"
+    return hashlib.sha1(f"{state['files']} {state['marks']}".encode()).hexdigest()[:12]
+
+
+def results_root(spark: SparkSession) -> str:
+    """The folder for all results, beside the shared folder for intermediate tables."""
+    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/ledgerlens-results"
+
+
+def results_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder for results of the record table as it is now."""
+    return f"{results_root(spark)}/{table_state(spark, table_path(data_dir, 'bank_records'))}"
 
 
 def write_result(df: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -136,7 +136,7 @@ FINAL_COLUMNS = [
 
 def run_anomaly(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Six detectors, votes and classes; writes the full table, the report and the comparisons."""
-    df, cuts = anomalies.detector_frame(spark, data_dir)
+    df = anomalies.detector_frame(spark, data_dir)
     _write(df.select(*FINAL_COLUMNS), out, "final")
     _write(anomalies.report_rows(df).orderBy(*anomalies.report_order()).drop("if_score").withColumnRenamed("if_score_3", "if_score"), out, "report")
     _write(AN.variant_comparison(df), out, "variant_comparison")

@@ -6,45 +6,32 @@ log; a replayed epoch overwrites its own folder, so a restart after a failure
 never applies a delivery twice, and the checkpoint makes the stream resume
 where it stopped. The merged table is the base extract upserted with the whole
 log, which is order-free (latest received_at, then larger delivery_id wins),
-so any micro-batch split and any replay give the same rows. It is rewritten
-after each run of the stream.
+so any micro-batch split and any replay give the same rows. A new version
+of it is published after each run of the stream.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.feeds import upsert
-from ledgerlens.session import is_file, path_exists
+from ledgerlens.session import path_exists
+from ledgerlens.sources.published import publish
 from ledgerlens.sources.records import BATCH_SCHEMA
+from ledgerlens.streaming import feed
 
 
-def _write_epoch(log_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
-
-    return write
+def consume(spark: SparkSession, feed_path: str, state_dir: str, files_per_trigger: int = 1) -> None:
+    """Log everything that is new in the feed, then stop (resumable)."""
+    log = os.path.join(state_dir, "changes")
 
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(log, f"epoch={epoch_id}"))
 
-def consume(spark: SparkSession, feed_path: str, state_dir: str, files_per_trigger: int = 1) -> None:
-    """Run the stream over everything available in the feed, then stop (resumable)."""
-    folder, name = feed_path.rstrip("/").rsplit("/", 1)
-    reader = spark.readStream.schema(BATCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if is_file(spark, feed_path):
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    else:
-        source = feed_path
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(_write_epoch(os.path.join(state_dir, "changes")))
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    feed.consume(spark, feed_path, state_dir, write, files_per_trigger)
 
 
 def change_log(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -60,9 +47,11 @@ def merged_table(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFr
 
 
 def refresh(spark: SparkSession, base: DataFrame, feed_path: str, state_dir: str) -> DataFrame:
-    """Consume new deliveries, rewrite the merged table under ``state_dir/merged`` and return it."""
+    """Consume new deliveries, publish a new version of the merged table and return it.
+
+    The version before stays whole until the new one is complete.
+    """
     consume(spark, feed_path, state_dir)
-    merged = merged_table(spark, base, state_dir)
-    out = os.path.join(state_dir, "merged")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = os.path.join(state_dir, "merged", uuid.uuid4().hex)
+    merged_table(spark, base, state_dir).write.parquet(out)
+    return publish(spark, state_dir, {"merged": out}).read(spark, "merged")
