@@ -13,6 +13,7 @@ from ledgerlens.operators import kmeans as KM
 from ledgerlens.operators import segments as SG
 from ledgerlens.operators.silhouette import silhouettes
 from ledgerlens.plans.base import KEY
+from ledgerlens.plans.results import write_result
 from ledgerlens.plans.segmentation import Z, labelled, points_frame
 from ledgerlens.session import materialize
 
@@ -67,23 +68,49 @@ def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(float(ari), n)], "adjusted_rand double, records bigint")
 
 
-def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters, noise rows and silhouette (noise left out) for K-means, DBSCAN and Ward, in one
-    silhouette pass over the three labellings."""
-    from ledgerlens.plans.density import dbscan_frame
-
-    km = labelled(spark, data_dir).select(KEY, *Z, F.col("cluster").alias("kmeans"))
-    db = dbscan_frame(spark, data_dir).select(KEY, F.col("cluster").alias("dbscan"))
-    wd = ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias("ward"))
-    both = materialize(km.join(db, KEY).join(wd, KEY))
-    methods = ["kmeans", "dbscan", "ward"]
-    sil = silhouettes(both, KEY, Z, {m: tuple(range(len(Z))) for m in methods})
-    counts = both.agg(
-        *[F.countDistinct(F.when(F.col(m) != -1, F.col(m))).alias(f"c_{m}") for m in methods],
-        *[F.sum((F.col(m) == -1).cast("long")).alias(f"n_{m}") for m in methods],
+#: The column that holds each clustering method's labels.
+METHODS = {"kmeans": "kmeans_cluster", "dbscan": "dbscan_cluster", "ward": "ward_cluster"}
+
+
+def compare_methods(labels: DataFrame, eps: float, coph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare three labellings of the same points in one silhouette pass, noise left out.
+
+    ``labels`` has the key, the points and the columns of ``METHODS``. Returns one row per
+    method (clusters, noise rows, silhouette), and the metrics table (metric, param, value),
+    which adds cophenetic correlations, the adjusted Rand index, the chosen k and the radius.
+    """
+    spark = labels.sparkSession
+    sil = silhouettes(labels, KEY, Z, {c: tuple(range(len(Z))) for c in METHODS.values()})
+    counts = labels.agg(
+        *[F.countDistinct(F.when(F.col(c) != -1, F.col(c))).alias(f"c_{m}") for m, c in METHODS.items()],
+        *[F.sum((F.col(c) == -1).cast("long")).alias(f"n_{m}") for m, c in METHODS.items()],
     ).first()
-    rows = []
-    for m in methods:
-        s, _, clusters = sil[m]
-        rows.append((m, int(counts[f"c_{m}"] or 0), int(counts[f"n_{m}"] or 0), s if clusters >= 2 else None))
-    return spark.createDataFrame(rows, "method string, n_clusters int, n_noise bigint, silhouette double")
+    rows = [(m, int(counts[f"c_{m}"] or 0), int(counts[f"n_{m}"] or 0), sil[c][0] if sil[c][2] >= 2 else None) for m, c in METHODS.items()]
+    ari, _ = SG.adjusted_rand(labels, METHODS["kmeans"], METHODS["ward"])
+    metrics = [(name, m, None if v is None else float(v)) for m, *values in rows for name, v in zip(("clusters", "noise", "silhouette"), values)]
+    metrics += [("cophenetic", r["linkage"], r["coph"]) for r in coph.collect()]
+    metrics += [("adjusted_rand", "kmeans_vs_ward", float(ari)), ("k", "chosen", float(P.KMEANS_K)), ("eps", "dbscan", float(eps))]
+    return (
+        spark.createDataFrame(rows, "method string, n_clusters int, n_noise bigint, silhouette double"),
+        spark.createDataFrame(metrics, "metric string, param string, value double"),
+    )
+
+
+def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters, noise rows and silhouette for K-means, DBSCAN and Ward; the metrics table is written beside it."""
+    from ledgerlens.plans.density import Density
+
+    dens = Density(spark, data_dir)
+    eps = chosen_radius(dens.search())
+    km = labelled(spark, data_dir).select(KEY, *Z, F.col("cluster").alias(METHODS["kmeans"]))
+    db = dens.labels(eps).select(KEY, F.col("cluster").alias(METHODS["dbscan"]))
+    wd = ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias(METHODS["ward"]))
+    rows, metrics = compare_methods(materialize(km.join(db, KEY).join(wd, KEY)), eps, cophenetic(spark, data_dir))
+    write_result(metrics, data_dir, "clustering_metrics")
+    return rows
+
+
+def chosen_radius(search: DataFrame) -> float:
+    """The radius that a search chose; the smallest one when there was nothing to search."""
+    chosen = search.where(F.col("chosen")).first()
+    return float(chosen["eps"]) if chosen else float(P.EPS_GRID[0])

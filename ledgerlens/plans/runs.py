@@ -63,7 +63,6 @@ def preprocess_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """K-means, DBSCAN and Ward segments with names and profiles; writes labelled records, the
     radius search, the method comparison and a metrics table (metric, param, value)."""
-    from ledgerlens.operators.silhouette import silhouettes
     from ledgerlens.plans import density, hierarchy
 
     lab = segmentation.labelled(spark, data_dir)
@@ -71,8 +70,7 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     dens = density.Density(spark, data_dir)
     search = dens.search()
     _write(search, out, "eps_search")
-    chosen = spark.read.parquet(os.path.join(out, "eps_search")).where(F.col("chosen")).first()
-    eps = float(chosen["eps"]) if chosen else float(P.EPS_GRID[0])
+    eps = hierarchy.chosen_radius(spark.read.parquet(os.path.join(out, "eps_search")))
     db = dens.labels(eps).select(KEY, F.col("cluster").alias("dbscan_cluster"), "is_noise")
     wd = hierarchy.ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias("ward_cluster"))
     seg = lab.join(F.broadcast(names), "cluster").join(db, KEY).join(wd, KEY)
@@ -80,28 +78,9 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
                       *segmentation.Z, *P.RATIOS, *segmentation.CONTEXT, *P.SEGMENT_CATEGORIES), out, "segments")
     _write(SG.segment_profile(lab, names), out, "profile")
     written = spark.read.parquet(os.path.join(out, "segments"))
-    methods = {"kmeans": "kmeans_cluster", "dbscan": "dbscan_cluster", "ward": "ward_cluster"}
-    full = tuple(range(len(segmentation.Z)))
-    sil = silhouettes(written, KEY, segmentation.Z, {c: full for c in methods.values()})
-    counts = written.agg(
-        *[F.countDistinct(F.when(F.col(c) != -1, F.col(c))).alias(f"c_{m}") for m, c in methods.items()],
-        *[F.sum((F.col(c) == -1).cast("long")).alias(f"n_{m}") for m, c in methods.items()],
-    ).first()
-    comparison = [(m, int(counts[f"c_{m}"] or 0), int(counts[f"n_{m}"] or 0), sil[c][0] if sil[c][2] >= 2 else None)
-                  for m, c in methods.items()]
-    _write(spark.createDataFrame(comparison, "method string, n_clusters int, n_noise bigint, silhouette double"), out, "method_comparison")
-    ari, _ = SG.adjusted_rand(written, "kmeans_cluster", "ward_cluster")
-    coph = hierarchy.cophenetic(spark, data_dir).collect()
-    metrics = [("silhouette", m, s) for m, _, _, s in comparison]
-    metrics += [("cophenetic", r["linkage"], r["coph"]) for r in coph]
-    metrics += [
-        ("adjusted_rand", "kmeans_vs_ward", float(ari)),
-        ("k", "chosen", float(P.KMEANS_K)),
-        ("clusters", "dbscan", float(counts["c_dbscan"] or 0)),
-        ("noise", "dbscan", float(counts["n_dbscan"] or 0)),
-        ("eps", "dbscan", eps),
-    ]
-    _write(spark.createDataFrame(metrics, "metric string, param string, value double"), out, "metrics")
+    comparison, metrics = hierarchy.compare_methods(written, eps, hierarchy.cophenetic(spark, data_dir))
+    _write(comparison, out, "method_comparison")
+    _write(metrics, out, "metrics")
     return spark.read.parquet(os.path.join(out, "segments"))
 
 
