@@ -15,7 +15,9 @@ from ledgerlens.operators import features as FE
 from ledgerlens.operators import profile as PR
 from ledgerlens.operators import validate as VA
 from ledgerlens.plans.base import KEY, cleaned, prepared, records, with_ratios
+from ledgerlens.session import new_folder
 from ledgerlens.sources import records as SRC
+from ledgerlens.sources.csv_import import scan_csv
 
 DEFAULT_REQUIRED = ("transaction_id", "account_balance", "transaction_amount", "loan_amount", "credit_limit", "credit_card_balance")
 VALUE_COUNT_COLUMNS = P.NATIVE_CATEGORIES + ("channel", "anomaly")
@@ -189,3 +191,15 @@ def winsorize(spark: SparkSession, data_dir: str, limit: float = P.WINSOR_LIMIT)
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     df = FE.standardized(with_ratios(records(spark, data_dir)), list(P.RATIOS))
     return df.select(KEY, *[f"z_{r}" for r in P.RATIOS])
+
+
+def import_extract(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a record extract from CSV: every record with the reason if it was rejected.
+
+    The accepted records, and the rejected ones with their text, are written as two tables.
+    """
+    scanned = scan_csv(spark, csv_path)
+    folder = new_folder(spark, "imports")
+    scanned.where(F.col("reason").isNull()).drop("reason", "record").write.parquet(f"{folder}/bank_records.parquet")
+    scanned.where(F.col("reason").isNotNull()).select(KEY, "reason", "record").write.parquet(f"{folder}/rejected_records.parquet")
+    return scanned.drop("record")

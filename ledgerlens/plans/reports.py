@@ -17,6 +17,7 @@ from ledgerlens.operators import anomaly as AN
 from ledgerlens.operators import features as FE
 from ledgerlens.operators import rules as RU
 from ledgerlens.operators import segments as SG
+from ledgerlens.operators.pyramid import pyramid
 from ledgerlens.plans import anomalies, rule_mining, runs, segmentation
 from ledgerlens.plans.base import KEY
 from ledgerlens.plans.results import write_result
@@ -108,7 +109,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "class_breakdown": AN.class_breakdown(final),
         "class_by_segment": joined.groupBy("segment", "classification").agg(F.count("*").cast("long").alias("records")),
         "rule_edges": RU.rule_edges(rules.withColumn("antecedent_items", F.split("antecedent", ", ")).withColumn("consequent_items", F.split("consequent", ", "))),
-        "scatter_points": joined.select(KEY, "segment", "classification", *P.RATIOS, "if_score", "n_methods"),
+        "scatter_points": chart_bins(joined),
     }
     index = []
     for name, df in tables.items():
@@ -117,6 +118,21 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(index, "table string, rows bigint, path string")
 
 
+def chart_bins(records: DataFrame) -> DataFrame:
+    """All records in bins of each pair of ratios at six zoom levels, counted by segment name and anomaly class."""
+    named = {"mainstream": P.MAINSTREAM_NAME, "credit_stressed": P.CREDIT_NAME, "liquidity_stressed": P.LIQUIDITY_NAME}
+    classes = dict(zip(("risk_signal", "data_error", "rare_but_valid", "normal"), P.CLASS_ORDER))
+    counts = {c: F.col("segment") == name for c, name in named.items()}
+    counts |= {c: F.col("classification") == classes[c] for c in ("normal", "rare_but_valid", "data_error", "risk_signal")}
+    return pyramid(records, KEY, list(P.RATIOS), counts)
+
+
+def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart table of segments and anomalies: small at any number of records, and written for charts to read."""
+    classes = anomalies.detector_frame(spark, data_dir).select(KEY, "classification")
+    return write_result(chart_bins(segmentation.named(spark, data_dir).join(classes, KEY)), data_dir, "scatter_points")
+
+
 def feature_structure_from(advice: DataFrame) -> DataFrame:
     """Absolute skew, outlier percent, raw or ratio, and scaler per feature, ranked by skew."""
     from ledgerlens.functions.order import with_position
