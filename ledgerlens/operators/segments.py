@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def grouped_medians(df: DataFrame, group: str, columns) -> DataFrame:
 
 
 def segment_names(df: DataFrame, cluster: str = "cluster") -> DataFrame:
-    """Name each cluster from its median ratios against the global medians (first match wins)."""
+    """Name each cluster from its median ratios against the global medians (first match wins); no records, no names."""
     glob = exact_quantiles(unpivot(df, list(P.RATIOS)), ["column_name"], "value", [0.5]).collect()
-    g = {r["column_name"]: r["quantile"] for r in glob}
+    g = dict.fromkeys(P.RATIOS, math.inf) | {r["column_name"]: r["quantile"] for r in glob}
     med = grouped_medians(df, cluster, P.RATIOS).groupBy(cluster).agg(
         *[F.max(F.when(F.col("column_name") == r, F.col("median"))).alias(r) for r in P.RATIOS]
     )

@@ -88,11 +88,16 @@ def eps_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return Density(spark, data_dir).search()
 
 
+def chosen_radius(search: DataFrame) -> float:
+    """The radius that a search chose; the smallest one when there was nothing to search."""
+    chosen = search.where(F.col("chosen")).first()
+    return float(chosen["eps"]) if chosen else float(P.EPS_GRID[0])
+
+
 def dbscan_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with their DBSCAN labels at the chosen radius, plus the point columns."""
     d = Density(spark, data_dir)
-    eps = d.search().where(F.col("chosen")).first()["eps"]
-    return materialize(d.points.join(d.labels(eps), KEY))
+    return materialize(d.points.join(d.labels(chosen_radius(d.search())), KEY))
 
 
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:

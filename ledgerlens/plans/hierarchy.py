@@ -98,7 +98,7 @@ def compare_methods(labels: DataFrame, eps: float, coph: DataFrame) -> tuple[Dat
 
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, noise rows and silhouette for K-means, DBSCAN and Ward; the metrics table is written beside it."""
-    from ledgerlens.plans.density import Density
+    from ledgerlens.plans.density import Density, chosen_radius
 
     dens = Density(spark, data_dir)
     eps = chosen_radius(dens.search())
@@ -108,9 +108,3 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, metrics = compare_methods(materialize(km.join(db, KEY).join(wd, KEY)), eps, cophenetic(spark, data_dir))
     write_result(metrics, data_dir, "clustering_metrics")
     return rows
-
-
-def chosen_radius(search: DataFrame) -> float:
-    """The radius that a search chose; the smallest one when there was nothing to search."""
-    chosen = search.where(F.col("chosen")).first()
-    return float(chosen["eps"]) if chosen else float(P.EPS_GRID[0])

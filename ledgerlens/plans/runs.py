@@ -70,7 +70,7 @@ def run_segmentation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     dens = density.Density(spark, data_dir)
     search = dens.search()
     _write(search, out, "eps_search")
-    eps = hierarchy.chosen_radius(spark.read.parquet(os.path.join(out, "eps_search")))
+    eps = density.chosen_radius(spark.read.parquet(os.path.join(out, "eps_search")))
     db = dens.labels(eps).select(KEY, F.col("cluster").alias("dbscan_cluster"), "is_noise")
     wd = hierarchy.ward_frame(spark, data_dir).select(KEY, F.col("cluster").alias("ward_cluster"))
     seg = lab.join(F.broadcast(names), "cluster").join(db, KEY).join(wd, KEY)
