@@ -10,7 +10,6 @@ the sum of those constants, and the shortest code names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text_arrays import LOWER, blocks
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = np.zeros(256, dtype=bool)
 _ASCII_LETTER[97:123] = True
 
@@ -129,7 +127,7 @@ def identify_language(documents: DataFrame, trees: ByteTrees, id_column: str = "
                 letters = np.concatenate([[0], np.cumsum(_ASCII_LETTER[data], dtype=np.int64)])[block.offsets]
                 lettered = np.diff(letters) > 0
                 for k in np.flatnonzero(~lettered & (np.diff(block.offsets) > 0)):
-                    lettered[k] = bool(_LETTER.search(block.data[block.offsets[k] : block.offsets[k + 1]].tobytes().decode("utf-8", "replace")))
+                    lettered[k] = any(map(str.isalpha, block.data[block.offsets[k] : block.offsets[k + 1]].tobytes().decode("utf-8", "replace")))
                 lettered &= bool(own.languages)
                 best = bits.argmin(axis=1)
                 share = 1 / np.exp2(np.minimum(0, bits.min(axis=1, keepdims=True) - bits)).sum(axis=1)

@@ -55,15 +55,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on labelled documents that are not held out, calibrate on a third of them, score all.
 
-    ``predicted`` is null if there was nothing to train or calibrate on.
+    Without anything to train or calibrate on, every score is 0.5, ``predicted``
+    is 0 and ``calibrated`` is false.
     """
     statistics = materialize(quality.with_statistics(documents))
     known = statistics.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").filter(~held_out(F.col("doc_id")))
     calibrate = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 3
     model = quality.train(known.filter(~calibrate), known.filter(calibrate))
     scored = quality.score_quality(statistics, model)
-    predicted = F.when(F.lit(model.calibrated), (F.col("score") >= 0.7).cast("int"))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"), F.lit(model.calibrated).alias("calibrated"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

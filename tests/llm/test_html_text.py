@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from ledgerlens.llm.html_text import extract_main_text, main_text
 
@@ -46,6 +47,31 @@ def test_a_second_shorter_article_is_kept():
     assert main_text(page) == "\n".join(["A", *[text] * 20, "B", text, text])
 
 
+def test_quotes_open_values_only_after_an_equals_sign():
+    text = SENTENCE.strip()
+    for title in ("title=it's", 'title=5" x=1', "title='a > b'", 'href=/?a="b title="c > d"', "it's"):
+        page = f"<article><p>{SENTENCE}</p><p {title}>{SENTENCE}</p><p>It's {SENTENCE}</p></article>"
+        assert main_text(page) == f"{text}\n{text}\nIt's {text}", title
+
+
+def test_article_text_in_a_layout_named_like_a_form_is_kept():
+    text = SENTENCE.strip()
+    page = f"<body><nav>{MENU}</nav><article><p>{SENTENCE}</p><div class='content form'><p>{SENTENCE}</p></div><div class=form>Name</div></article></body>"
+    assert main_text(page) == f"{text}\n{text}"
+
+
+def test_a_discussion_below_the_text_is_left_out():
+    page = f"<body><div>{MENU}</div><div class=post><h1>Head</h1>" + f"<p>{SENTENCE}</p>" * 5 + f"</div><div class=discussion><p>{SENTENCE}</p><p>{SENTENCE}</p></div></body>"
+    assert main_text(page) == "\n".join(["Head", *[SENTENCE.strip()] * 5])
+
+
+def test_time_does_not_grow_with_the_depth_of_tags():
+    start = time.process_time()
+    assert main_text("<div>x" * 50_000).count("x") == 50_000
+    assert main_text("<div><b>" * 25_000 + "x" + "</i>" * 25_000) == "x"
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p", "</p></div>", "<b>x", "<div>" * 3000 + "deep", "<p>" + "word " * 100_000, "a < b"]
     table = spark.createDataFrame([(k, None, page, "x") for k, page in enumerate(pages)], "page_id long, url string, html string, text string")

@@ -34,7 +34,7 @@ def test_quality_of_odd_rows(spark):
     table = spark.createDataFrame([(k, text, 1) for k, text in enumerate(ODD_TEXTS)], "doc_id long, text string, statistics int")
     labels = spark.createDataFrame([(k, k % 2) for k in range(7)], "doc_id long, quality int")
     assert all(0 <= r.score <= 1 for r in score_documents(table, labels).collect())
-    assert {r.score for r in score_documents(table, labels.limit(0)).collect()} == {0.5}
+    assert {(r.score, r.predicted, r.calibrated) for r in score_documents(table, labels.limit(0)).collect()} == {(0.5, 0, False)}
     assert score_documents(table.limit(0), labels).count() == 0
 
 
@@ -57,6 +57,12 @@ def test_languages_of_odd_rows(spark):
     assert {r.language for r in language_id.identify_language(table, language_id.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters(spark):
+    table = spark.createDataFrame([(0, "\u00b2 \u00bd \u2167 7 _"), (1, "\u00e9"), (2, "\u4e2d")], "doc_id long, text string")
+    trees = language_id.train(spark.createDataFrame([("some text", "aa")], "text string, lang string"))
+    assert {r.doc_id: r.language for r in language_id.identify_language(table, trees).collect()} == {0: "und", 1: "aa", 2: "aa"}
+
+
 def test_code_length_of_context_trees():
     """The table's sums equal a code length computed byte by byte from the context tree."""
     learned, text = b"abracadabra abba", b"abrac xylo"
