@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; without usable labels it rejects none."""
     scores = score_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.filter("predicted = 0"))
+    return _without(docs, scores.filter("calibrated AND predicted = 0"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
