@@ -170,7 +170,8 @@ def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, w
             yield batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
 
     likely = texts.select("mark", "text").mapInArrow(pick, "mark long, text string")
-    compared = materialize(likely.join(chosen, "mark").dropDuplicates(["key"]).select("key", "text"))
+    # Repeated rows share a mark; removing them first lets the join use the same shuffle of the texts.
+    compared = materialize(likely.dropDuplicates(["mark"]).join(chosen, "mark").select("key", "text"))
 
     led = materialize(_compare(_pairs_with_leaders(postings.withColumn("component", F.col("key")), similarity), compared, words, similarity))
     joined = connected_components(led).withColumnRenamed("node", "key")
