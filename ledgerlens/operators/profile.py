@@ -8,7 +8,10 @@ are computed in a single ``agg`` and turned long with an array of structs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,26 +117,31 @@ def histogram(df: DataFrame, columns, bins: int = 30) -> DataFrame:
 def density_curve(df: DataFrame, columns, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid over each column's range.
 
-    Each value is paired with every grid point of its column: work is
-    n x grid (fixed at 200), reduced by a map-side ``avg`` keyed by
-    (column, grid point).
+    The bandwidth is the sample deviation times n^(-1/5). Each task adds up its
+    values' kernels on the grid, so what is shuffled is one row per column,
+    grid point and task, however many records there are. Columns with fewer
+    than two values or without any spread give no rows.
     """
-    ranges = _ranges(df, columns)
+    schema = "column_name string, g int, x double, density double"
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    params = ranges.where((F.col("n") >= 2)).withColumn("h", h).where(F.col("h") > 0).select(
-        "column_name", "lo", "hi", "h"
-    )
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    values = unpivot(df, columns).where(F.col("value").isNotNull())
-    kernel = F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
-    contrib = (
-        values.join(F.broadcast(params), "column_name")
-        .select("column_name", "value", "h", "lo", "hi", F.explode(grid).alias("g"))
-        .withColumn("x", F.col("lo") + F.col("g") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
-        .groupBy("column_name", "g", "x")
-        .agg(F.avg(kernel).alias("density"))
-    )
-    return contrib.select("column_name", F.col("g").cast("int").alias("g"), "x", "density")
+    fitted = _ranges(df, columns).where(F.col("n") >= 2).withColumn("h", h).where(F.col("h") > 0).select("column_name", "n", "lo", "hi", "h").collect()
+    if not fitted:
+        return df.sparkSession.createDataFrame([], schema)
+    grids = [r.lo + np.arange(points) * (r.hi - r.lo) / (points - 1) for r in fitted]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(fitted), points))
+        for batch in batches:
+            for k, (row, grid) in enumerate(zip(fitted, grids, strict=True)):
+                values = batch.column(k).drop_null().to_numpy(zero_copy_only=False)
+                for low in range(0, len(values), 4096):
+                    sums[k] += np.exp(-(((grid - values[low : low + 4096, None]) / row.h) ** 2) / 2).sum(axis=0)
+        for row, grid, total in zip(fitted, grids, sums, strict=True):
+            share = total / (row.n * row.h * math.sqrt(2 * math.pi))
+            yield pa.RecordBatch.from_arrays([pa.array([row.column_name] * points), pa.array(range(points), pa.int32()), pa.array(grid), pa.array(share)], ["column_name", "g", "x", "density"])
+
+    parts = df.select(*[F.col(r.column_name).cast("double") for r in fitted]).mapInArrow(add_up, schema)
+    return parts.groupBy("column_name", "g", "x").agg(F.sum("density").alias("density"))
 
 
 def box_stats(df: DataFrame, columns) -> DataFrame:
