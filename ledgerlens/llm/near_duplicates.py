@@ -160,16 +160,8 @@ def _shared(postings: DataFrame) -> DataFrame:
 
 def similar_classes(texts: DataFrame, members: DataFrame, postings: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links (a, b) between classes that connect all similar ones, directly or through others."""
-    spark = texts.sparkSession
     chosen = materialize(members.join(postings.select("key").distinct(), "key").groupBy("key").agg(F.min("mark").alias("mark")))
-    wanted = spark.sparkContext.broadcast(_mark_bits(chosen))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column(0).to_numpy() & (MARK_BITS - 1)
-            yield batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
-
-    likely = texts.select("mark", "text").mapInArrow(pick, "mark long, text string")
+    likely = _likely(texts.select("mark", "text"), chosen.select("mark"))
     # Repeated rows share a mark; removing them first lets the join use the same shuffle of the texts.
     compared = materialize(likely.dropDuplicates(["mark"]).join(chosen, "mark").select("key", "text"))
 
@@ -262,8 +254,12 @@ def block_links(table: pa.Table, words: int, similarity: float) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _mark_bits(chosen: DataFrame) -> np.ndarray:
-    """A bit array of fixed size in which the chosen marks' bits are set."""
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of (number, text) whose number can be in ``wanted``, and few others.
+
+    The numbers are hashes. Their low bits are looked up in a bit array of fixed
+    size, which spares most other texts the shuffle of the join that follows.
+    """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         array = np.zeros(MARK_BITS // 8, dtype=np.uint8)
@@ -272,7 +268,14 @@ def _mark_bits(chosen: DataFrame) -> np.ndarray:
             np.bitwise_or.at(array, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
         yield from sketches.pack(array)
 
-    return sketches.merged(chosen.select("mark").mapInArrow(fill, sketches.SCHEMA), MARK_BITS // 8, "uint8", np.bitwise_or)
+    bits = texts.sparkSession.sparkContext.broadcast(sketches.merged(wanted.mapInArrow(fill, sketches.SCHEMA), MARK_BITS // 8, "uint8", np.bitwise_or))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(0).to_numpy() & (MARK_BITS - 1)
+            yield batch.filter(pa.array((bits.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+
+    return texts.mapInArrow(pick, texts.schema)
 
 
 def _enough_shared(met: DataFrame, similarity: float) -> DataFrame:
@@ -339,6 +342,6 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
 
     pairs = materialize(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = texts.join(needed, "key", "left_semi")
+    texts = _likely(texts, needed).join(needed, "key", "left_semi")
     one, two = (texts.select(F.col("key").alias(k), F.col("text").alias(f"{k}_text")) for k in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
