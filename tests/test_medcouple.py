@@ -49,3 +49,11 @@ def test_quantiles_of_tied_values(spark):
     probs = [0.0, 0.25, 0.4965, 0.5, 0.99, 1.0]
     found = collect_quantiles(quantile_table(spark.createDataFrame([(float(v),) for v in values], "x double"), ["x"], probs))
     assert [found["x", p] for p in probs] == pytest.approx(list(np.quantile(values, probs)))
+
+
+def test_few_passes_over_the_rows(spark, monkeypatch):
+    passes, count = [], M._count_pairs
+    monkeypatch.setattr(M, "_count_pairs", lambda *a: passes.append(1) or count(*a))
+    values = np.random.default_rng(3).lognormal(size=30_000).tolist()
+    M.medcouples(spark.createDataFrame([(v,) for v in values], "x double"), ["x"])
+    assert len(passes) <= 2
