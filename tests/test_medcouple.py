@@ -51,9 +51,12 @@ def test_quantiles_of_tied_values(spark):
     assert [found["x", p] for p in probs] == pytest.approx(list(np.quantile(values, probs)))
 
 
-def test_few_passes_over_the_rows(spark, monkeypatch):
-    passes, count = [], M._count_pairs
-    monkeypatch.setattr(M, "_count_pairs", lambda *a: passes.append(1) or count(*a))
-    values = np.random.default_rng(3).lognormal(size=30_000).tolist()
-    M.medcouples(spark.createDataFrame([(v,) for v in values], "x double"), ["x"])
-    assert len(passes) <= 2
+def test_search_computes_few_pairs(monkeypatch):
+    """Thresholds find their place without a bisection over all values, and exactly."""
+    rng = np.random.default_rng(3)
+    above, below = np.sort(rng.lognormal(size=(2, 3000)))
+    expected = (M.kernel(above[:, None], below) > 0.25).sum(axis=1)
+    computed, kernel = [], M.kernel
+    monkeypatch.setattr(M, "kernel", lambda a, b: computed.append(len(a)) or kernel(a, b))
+    assert (M.first_at_most(above, below, 0.25) == expected).all()
+    assert len(computed) <= 5
