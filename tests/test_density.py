@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import density as DE
+from ledgerlens.operators import regions
 
 COLS = ["x", "y", "z"]
 RADII = [0.2, 0.35, 0.5, 0.8, 1.2]
@@ -50,3 +51,16 @@ def test_density_operators_match_brute_force(spark):
         assert sum(r["w"] for r in reach if r["r"] > eps) == n_noise, eps
     _, _, kth = brute(pts, RADII[0])
     assert np.allclose([per_key[i] for i in range(len(pts))], kth)
+
+
+def test_k_distance_across_regions(spark, monkeypatch):
+    """Neighbours in other regions count, and so do the records at one location."""
+    monkeypatch.setattr(regions, "LEAST_ROWS", 8)
+    rng = np.random.default_rng(3)
+    pts = np.concatenate([rng.normal(0, 0.01, (150, 3)), rng.normal(1, 1, (100, 3))])
+    pts = np.concatenate([pts, pts[:20], pts[140:160], pts[140:160]])
+    locs, mapping = DE.locations(spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "k long, x double, y double, z double"), "k", COLS)
+    assert regions.placed(locs, COLS).select("region").distinct().count() > 4
+    found = {r["k"]: r["kdist"] for r in mapping.join(DE.k_distance(locs, COLS, K), "loc").collect()}
+    assert len(found) == len(pts)
+    assert np.allclose([found[i] for i in range(len(pts))], brute(pts, 1.0)[2], rtol=1e-12)
