@@ -64,3 +64,18 @@ def test_k_distance_across_regions(spark, monkeypatch):
     found = {r["k"]: r["kdist"] for r in mapping.join(DE.k_distance(locs, COLS, K), "loc").collect()}
     assert len(found) == len(pts)
     assert np.allclose([found[i] for i in range(len(pts))], brute(pts, 1.0)[2], rtol=1e-12)
+
+
+def test_clusters_of_crowded_cells(spark, monkeypatch):
+    """Crowded cells, whose inner cores may link what their outlines don't, give the clusters of all pairs."""
+    monkeypatch.setattr(regions, "LEAST_ROWS", 50)
+    monkeypatch.setattr(DE, "OUTLINED", 2)
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([rng.normal(0, 0.25, (500, 3)), rng.normal(1.4, 0.2, (300, 3)), rng.uniform(-2, 3, (60, 3))])
+    locs, _ = DE.locations(spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "k long, x double, y double, z double"), "k", COLS)
+    locs_k = locs.join(DE.k_distance(locs, COLS, K), "loc").cache()
+    found = {r["e"]: r["c"] for r in DE.core_clusters(locs_k, COLS, RADII).groupBy("e").agg(F.countDistinct("l").alias("c")).collect()}
+    reach = DE.reach_radius(locs_k, COLS, max(RADII)).collect()
+    for e, eps in enumerate(RADII):
+        n_clusters, n_noise, _ = brute(pts, eps)
+        assert (found.get(e, 0), sum(r["r"] > eps for r in reach)) == (n_clusters, n_noise), eps
