@@ -96,3 +96,19 @@ def test_ward_rounds_keep_high_merges_for_the_cut(spark, monkeypatch, k):
     table = spark.createDataFrame([(k, *map(float, p)) for k, p in enumerate(pts)], "id_ long, x double, y double")
     found = AG.ward_labels(table, "id_", ["x", "y"], k).orderBy("id_").toPandas()["cluster"]
     assert same_groups(found, AG.cut_tree(AG.ward_chain(pts, np.ones(len(pts))), len(pts), k))
+
+
+def test_ward_regions_merge_most_clusters_in_few_rounds(spark, monkeypatch):
+    """Regions merge until only clusters near their borders are left, and give the tree's own cut."""
+    for name, value in (("REGION_CLUSTERS", 1500), ("LAST_CLUSTERS", 3000), ("FEW_CLUSTERS", 100)):
+        monkeypatch.setattr(AG, name, value)
+    rounds = []
+    for name in ("_round_in_regions", "_round_in_blocks"):
+        real = getattr(AG, name)
+        monkeypatch.setattr(AG, name, lambda c, cols, m, k, real=real: rounds.append(m) or real(c, cols, m, k))
+    rng = np.random.default_rng(8)
+    pts = np.concatenate([rng.normal(0, 1, (3000, 3)), rng.exponential(1, (3000, 3)) + 1])
+    table = spark.createDataFrame([(k, *map(float, p)) for k, p in enumerate(pts)], "id_ long, x double, y double, z double")
+    found = AG.ward_labels(table, "id_", ["x", "y", "z"], 4).orderBy("id_").toPandas()["cluster"]
+    assert same_groups(found, AG.cut_tree(AG.ward_chain(pts, np.ones(len(pts))), len(pts), 4))
+    assert len(rounds) <= 5
