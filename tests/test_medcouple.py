@@ -60,3 +60,14 @@ def test_search_computes_few_pairs(monkeypatch):
     monkeypatch.setattr(M, "kernel", lambda a, b: computed.append(len(a)) or kernel(a, b))
     assert (M.first_at_most(above, below, 0.25) == expected).all()
     assert len(computed) <= 5
+
+
+def test_first_pass_closes_in_on_the_median(spark, monkeypatch):
+    """The bins' limits tell where the median lies, so that one pass leaves few pairs to search."""
+    monkeypatch.setattr(M, "BIN_ROWS", 100)
+    monkeypatch.setattr(M, "LISTED_PAIRS", 0)
+    rows = [(float(x),) for x in np.random.default_rng(3).lognormal(size=10_001)]
+    widths, count = [], M._count_pairs
+    monkeypatch.setattr(M, "_count_pairs", lambda sides, cells, trials: widths.append(trials[0][-1] - trials[0][0]) or count(sides, cells, trials))
+    M.medcouples(spark.createDataFrame(rows, "x double"), ["x"])
+    assert widths[1] < widths[0] / 100
